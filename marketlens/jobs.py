@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import game, players as player_reports, purchases as log_reports
+from marketlens.plans import game, players as player_reports, purchases as log_reports, realty
 from marketlens.sources import read_table
 
 
@@ -135,3 +135,37 @@ def duplicate_purchase_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_reports.purchase_arrival_lag(*_t(spark, tables_dir, "purchases"))
+
+
+# ------------------------------------------------------------ listings: core reports
+
+def listing_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realty.listing_fences(*_t(spark, tables_dir, "flats"))
+
+
+def trimmed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realty.trimmed_listings(*_t(spark, tables_dir, "flats"))
+
+
+def trim_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realty.trim_audit(*_t(spark, tables_dir, "flats"))
+
+
+def listing_period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realty.listing_period_labels(*_t(spark, tables_dir, "adverts"))
+
+
+def listing_duration_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realty.listing_duration_segments(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
+
+
+def listing_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realty.listing_seasonality(*_t(spark, tables_dir, "flats", "adverts", "place_types"))
+
+
+def listing_seasonality_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realty.listing_seasonality_as_written(*_t(spark, tables_dir, "flats", "adverts", "place_types"))
+
+
+def settlement_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realty.settlement_market(*_t(spark, tables_dir, "flats", "adverts", "cities"))

@@ -1,25 +1,30 @@
 """Exact percentiles that stay distributed.
 
 Spark's exact ``percentile`` aggregate keeps a map of every distinct value of a
-group in one buffer.  That suits small domains (room counts, day counts) but
-not values whose distinct count grows with the data (prices per square metre,
-areas, amounts over a whole log).  ``exact_percentiles`` finds the exact value
-at a rank in three passes, none of which gathers a group in one place:
+group in one buffer and merges a global percentile in one task.  That suits
+small domains (room counts, day counts) but not values whose distinct count
+grows with the data (prices per square metre, areas, amounts over a whole
+log).  ``exact_percentiles`` finds the exact value at a rank in two scans,
+neither of which gathers a group in one place:
 
 1. one aggregate per group: the row count ``n`` and approximate quantiles just
-   below and above every requested level (a mergeable sketch);
-2. one aggregate per group: how many values lie below each lower bracket and
-   at or below each upper bracket, which pins the rank offset exactly;
-3. only the rows inside a bracket (a few per ten thousand) are counted by
-   value and ranked with a window per (group, level).
-
-If a sketch ever misses its bound, the bracket of that level widens to all
-values, so the answer is exact either way.
+   below and above every requested level (a mergeable sketch whose rank error
+   is at most ``n / accuracy``);
+2. one aggregate per (group, level): rows below the bracket collapse into one
+   count, rows above into another, and rows inside keep their value.  A window
+   over that small table (a few rows per ten thousand, plus two) gives every
+   bracketed value its exact rank range, and the value covering the target
+   rank is picked.
+
+The bracket is four times wider than the sketch's error bound.  Should the
+target rank still fall outside it, the query fails instead of returning a
+wrong value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,10 +49,10 @@ def exact_percentiles(
     ``kind="cont"``: linear interpolation at 0-based position ``p * (n - 1)``:
     ``lo + (hi - lo) * frac`` in double.  With ``keep_bounds`` the two
     neighbours and the fraction are returned as ``<name>_lo``, ``<name>_hi``
-    and ``<name>_frac`` in the value's own type, for exact decimal arithmetic.
+    and ``<name>_frac``, the neighbours in the value's own type, for exact
+    decimal arithmetic.
 
-    Groups without a non-NULL value are absent; callers left-join the result
-    to their group list.
+    Groups without a non-NULL value are absent; NULL group keys form groups.
     """
     if kind not in ("disc", "cont"):
         raise ValueError("kind must be 'disc' or 'cont'")
@@ -57,102 +62,72 @@ def exact_percentiles(
     k = len(names)
     base = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
 
-    # Pass 1: counts and sketch brackets.  The bracket half-width is twice the
-    # sketch's rank error, so the exact rank lies inside unless the sketch fails.
-    delta = 2.0 / accuracy
+    # Scan 1: counts and sketch brackets.
+    delta = 4.0 / accuracy
     bracket_levels = [max(0.0, p - delta) for p in ps] + [min(1.0, p + delta) for p in ps]
     stats = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", bracket_levels, accuracy).alias("_q"),
     )
-
-    # Target ranks per level: (first, last) 1-based ranks that the answer needs.
     n = F.col("_n")
-    targets = []
+    per_level = []
     for i, p in enumerate(ps):
+        # Ranks and positions in exact decimal arithmetic: 0.99 * n must not
+        # step over an integer through binary rounding.
+        exact_p = F.lit(Decimal(repr(p)))
         if kind == "disc":
-            r = F.greatest(F.ceil(F.lit(p) * n), F.lit(1)).cast("long")
-            targets.append((r, r, F.lit(0.0)))
+            rank = F.greatest(F.ceil(exact_p * n), F.lit(1)).cast("long")
+            first, last, frac = rank, rank, F.lit(0.0)
         else:
-            pos = F.lit(p) * (n - 1).cast("double")
-            targets.append(
-                (F.floor(pos).cast("long") + 1, F.ceil(pos).cast("long") + 1, pos - F.floor(pos))
-            )
-    stats = stats.select(
-        *by, "_n",
-        *[F.col("_q")[i].alias(f"_lo{i}") for i in range(k)],
-        *[F.col("_q")[k + i].alias(f"_hi{i}") for i in range(k)],
-        *[t[0].alias(f"_ka{i}") for i, t in enumerate(targets)],
-        *[t[1].alias(f"_kb{i}") for i, t in enumerate(targets)],
-        *[t[2].alias(f"_fr{i}") for i, t in enumerate(targets)],
-    )
-
-    # Pass 2: exact counts below and up to each bracket.  ``stats`` has one row
-    # per group; without groups it is a single row.
-    with_stats = _attach(base, stats, by)
-    offsets = with_stats.groupBy(*by).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)],
-        *[F.count_if(F.col("_v") <= F.col(f"_hi{i}")).alias(f"_upto{i}") for i in range(k)],
-    )
-    plan = _join_groups(stats, offsets, by) if by else stats.crossJoin(offsets)
-    plan = plan.select(
-        *by, *[c for c in stats.columns if c not in by],
-        *[
-            (~((F.col(f"_below{i}") < F.col(f"_ka{i}")) & (F.col(f"_kb{i}") <= F.col(f"_upto{i}")))).alias(f"_wide{i}")
-            for i in range(k)
-        ],
-        *[F.col(f"_below{i}") for i in range(k)],
-    )
-
-    # Pass 3: rank the values inside each bracket.
-    with_plan = _attach(base, plan, by)
-    inside = F.filter(
-        F.array(*[F.lit(i) for i in range(k)]),
-        lambda i: F.element_at(F.array(*[F.col(f"_wide{j}") for j in range(k)]), i + 1)
-        | (
-            (F.col("_v") >= F.element_at(F.array(*[F.col(f"_lo{j}") for j in range(k)]), i + 1))
-            & (F.col("_v") <= F.element_at(F.array(*[F.col(f"_hi{j}") for j in range(k)]), i + 1))
-        ),
-    )
-    candidates = (
-        with_plan.select(*by, "_v", F.explode(inside).alias("_lvl"))
-        .groupBy(*by, "_lvl", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*by, "_lvl").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = candidates.withColumn("_cum", F.sum("_c").over(w))
-
-    # Attach each level's offset and target ranks, and pick the values.
-    lvl_rows = plan.select(
-        *by,
-        F.explode(
-            F.array(*[
-                F.struct(
-                    F.lit(i).alias("_lvl"),
-                    F.when(F.col(f"_wide{i}"), F.lit(0)).otherwise(F.col(f"_below{i}")).alias("_off"),
-                    F.col(f"_ka{i}").alias("_ka"),
-                    F.col(f"_kb{i}").alias("_kb"),
-                )
-                for i in range(k)
-            ])
-        ).alias("_t"),
-    ).select(*by, "_t.*")
-    hits = _join_groups(ranked, lvl_rows, [*by, "_lvl"]).select(
-        *by, "_lvl", "_v",
-        (F.col("_off") + F.col("_cum") - F.col("_c") + 1).alias("_first"),
-        (F.col("_off") + F.col("_cum")).alias("_last"),
-        "_ka", "_kb",
+            pos = exact_p * (n - 1)
+            first, last = F.floor(pos).cast("long") + 1, F.ceil(pos).cast("long") + 1
+            frac = (pos - F.floor(pos)).cast("double")
+        per_level.append(F.struct(
+            F.lit(i).alias("_lvl"),
+            F.col("_q")[i].alias("_lo"),
+            F.col("_q")[k + i].alias("_hi"),
+            first.alias("_ka"),
+            last.alias("_kb"),
+            frac.alias("_fr"),
+        ))
+    plan = stats.select(*by, F.array(*per_level).alias("_levels"))
+
+    # Scan 2: below / inside / above each bracket, counted by value inside.
+    rows = _attach(base, plan, by)
+    exploded = rows.select(*by, "_v", F.explode("_levels").alias("_L")).select(
+        *by, "_v", "_L._lvl", "_L._lo", "_L._hi"
     )
+    side = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
+    counted = exploded.groupBy(
+        *by, "_lvl", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_val")
+    ).agg(F.count(F.lit(1)).alias("_c"))
+    w = (Window.partitionBy(*by, "_lvl").orderBy("_side", "_val")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counted.withColumn("_cum", F.sum("_c").over(w))
+
+    targets = plan.select(*by, F.explode("_levels").alias("_L")).select(*by, "_L._lvl", "_L._ka", "_L._kb", "_L._fr")
+    hits = _join_groups(ranked, targets, [*by, "_lvl"])
+    lo_rank = F.col("_cum") - F.col("_c") + 1
+    covers_a = (lo_rank <= F.col("_ka")) & (F.col("_ka") <= F.col("_cum"))
+    covers_b = (lo_rank <= F.col("_kb")) & (F.col("_kb") <= F.col("_cum"))
     picked = hits.groupBy(*by, "_lvl").agg(
-        F.min(F.when((F.col("_first") <= F.col("_ka")) & (F.col("_ka") <= F.col("_last")), F.col("_v"))).alias("_a"),
-        F.min(F.when((F.col("_first") <= F.col("_kb")) & (F.col("_kb") <= F.col("_last")), F.col("_v"))).alias("_b"),
+        F.min(F.when(covers_a, F.col("_val"))).alias("_a"),
+        F.min(F.when(covers_b, F.col("_val"))).alias("_b"),
+        F.max((covers_a | covers_b) & (F.col("_side") != 0)).alias("_miss"),
+        F.max("_fr").alias("_fr"),
+    )
+    checked = picked.select(
+        *by, "_lvl",
+        F.when(F.col("_miss"), F.raise_error(F.lit("exact_percentiles: sketch bracket missed its target rank")))
+        .alias("_guard"),
+        "_a", "_b", "_fr",
     )
-    wide = picked.groupBy(*by).agg(
+    wide = checked.groupBy(*by).agg(
+        F.max("_guard").alias("_guard"),
         *[F.max(F.when(F.col("_lvl") == i, F.col("_a"))).alias(f"_a{i}") for i in range(k)],
         *[F.max(F.when(F.col("_lvl") == i, F.col("_b"))).alias(f"_b{i}") for i in range(k)],
+        *[F.max(F.when(F.col("_lvl") == i, F.col("_fr"))).alias(f"_fr{i}") for i in range(k)],
     )
-    out = plan.select(*by, *[F.col(f"_fr{i}") for i in range(k)])
-    out = _join_groups(out, wide, by) if by else out.crossJoin(wide)
     cols = []
     for i, name in enumerate(names):
         a, b, fr = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_fr{i}")
@@ -163,7 +138,7 @@ def exact_percentiles(
             cols.append(F.when(fr == 0, ad).otherwise(ad + (bd - ad) * fr).alias(name))
             if keep_bounds:
                 cols += [a.alias(f"{name}_lo"), b.alias(f"{name}_hi"), fr.alias(f"{name}_frac")]
-    return out.select(*by, *cols)
+    return wide.select(*by, *cols)
 
 
 def _attach(rows: DataFrame, per_group: DataFrame, by: list[str]) -> DataFrame:
