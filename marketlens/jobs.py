@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import game, players as player_reports, purchases as log_reports, realty
+from marketlens.plans import game, listings as listing_reports, players as player_reports, purchases as log_reports, realty
 from marketlens.sources import read_table
 
 
@@ -169,3 +169,49 @@ def listing_seasonality_as_written(spark: SparkSession, tables_dir: str) -> Data
 
 def settlement_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return realty.settlement_market(*_t(spark, tables_dir, "flats", "adverts", "cities"))
+
+
+# ------------------------------------------------------------ listings: more reports
+
+def mode_rooms_by_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.mode_rooms_by_settlement(*_t(spark, tables_dir, "flats", "adverts", "cities"))
+
+
+def unit_price_by_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.unit_price_by_rooms(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
+
+
+def sell_speed_by_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.sell_speed_by_rooms(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
+
+
+def layout_sell_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.layout_sell_speed(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
+
+
+def rooms_mix_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.rooms_mix_by_region(*_t(spark, tables_dir, "flats", "adverts", "cities"))
+
+
+def settlement_month_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.settlement_month_postings(*_t(spark, tables_dir, "flats", "adverts", "cities"))
+
+
+def days_on_market_by_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.days_on_market_by_settlement(*_t(spark, tables_dir, "flats", "adverts", "cities"))
+
+
+def unit_price_quartiles_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.unit_price_quartiles_by_region(*_t(spark, tables_dir, "flats", "adverts", "cities"))
+
+
+def monthly_listing_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.monthly_listing_trend(*_t(spark, tables_dir, "flats", "adverts", "place_types"))
+
+
+def open_listing_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.open_listing_age(*_t(spark, tables_dir, "flats", "adverts", "cities"))
+
+
+def advert_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.advert_price_history(*_t(spark, tables_dir, "adverts", "advert_changes"))

@@ -16,9 +16,11 @@ neither of which gathers a group in one place:
    bracketed value its exact rank range, and the value covering the target
    rank is picked.
 
-The bracket is four times wider than the sketch's error bound.  Should the
-target rank still fall outside it, the query fails instead of returning a
-wrong value.
+The bracket is four times wider than the sketch's error bound, which is at
+least a dozen ranks once a group has ``4 * accuracy`` values.  Smaller groups
+skip the bracket and rank all their values, at most ``4 * accuracy`` per
+window.  Should a target rank still fall outside a bracket, the query fails
+instead of returning a wrong value.
 """
 
 from __future__ import annotations
@@ -84,6 +86,7 @@ def exact_percentiles(
             frac = (pos - F.floor(pos)).cast("double")
         per_level.append(F.struct(
             F.lit(i).alias("_lvl"),
+            (n < F.lit(4 * accuracy)).alias("_all"),
             F.col("_q")[i].alias("_lo"),
             F.col("_q")[k + i].alias("_hi"),
             first.alias("_ka"),
@@ -95,9 +98,14 @@ def exact_percentiles(
     # Scan 2: below / inside / above each bracket, counted by value inside.
     rows = _attach(base, plan, by)
     exploded = rows.select(*by, "_v", F.explode("_levels").alias("_L")).select(
-        *by, "_v", "_L._lvl", "_L._lo", "_L._hi"
+        *by, "_v", "_L._lvl", "_L._all", "_L._lo", "_L._hi"
+    )
+    side = (
+        F.when(F.col("_all"), 0)
+        .when(F.col("_v") < F.col("_lo"), -1)
+        .when(F.col("_v") > F.col("_hi"), 1)
+        .otherwise(0)
     )
-    side = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
     counted = exploded.groupBy(
         *by, "_lvl", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_val")
     ).agg(F.count(F.lit(1)).alias("_c"))
@@ -116,14 +124,16 @@ def exact_percentiles(
         F.max((covers_a | covers_b) & (F.col("_side") != 0)).alias("_miss"),
         F.max("_fr").alias("_fr"),
     )
+    # The guard is part of the values themselves, so it cannot be pruned away.
+    miss = F.coalesce(F.col("_miss"), F.lit(False))
+    error = F.raise_error(F.lit("exact_percentiles: sketch bracket missed its target rank"))
     checked = picked.select(
         *by, "_lvl",
-        F.when(F.col("_miss"), F.raise_error(F.lit("exact_percentiles: sketch bracket missed its target rank")))
-        .alias("_guard"),
-        "_a", "_b", "_fr",
+        F.when(miss, error).otherwise(F.col("_a")).alias("_a"),
+        F.when(miss, error).otherwise(F.col("_b")).alias("_b"),
+        "_fr",
     )
     wide = checked.groupBy(*by).agg(
-        F.max("_guard").alias("_guard"),
         *[F.max(F.when(F.col("_lvl") == i, F.col("_a"))).alias(f"_a{i}") for i in range(k)],
         *[F.max(F.when(F.col("_lvl") == i, F.col("_b"))).alias(f"_b{i}") for i in range(k)],
         *[F.max(F.when(F.col("_lvl") == i, F.col("_fr"))).alias(f"_fr{i}") for i in range(k)],
