@@ -10,7 +10,9 @@ The package is organised the way a Spark job is:
 * ``marketlens.jobs``      one ``(spark, tables_dir)`` entry point per report.
 
 Every function takes and returns lazy DataFrames.  Nothing here creates a
-session or changes its configuration.
+session or changes its configuration, with one exception: under a ``local``
+master with no ``spark.checkpoint.dir``, jobs that need one set a new
+temporary folder (see ``marketlens.sources.storage``).
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "jobs"]

@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import game, listings as listing_reports, players as player_reports, purchases as log_reports, realty
-from marketlens.sources import read_table
+from marketlens.plans import audit, estimates, game, listings as listing_reports, players as player_reports
+from marketlens.plans import purchases as log_reports, realty
+from marketlens.sources import ingest, new_run_dir, read_table
+from marketlens.sources.listing_store import ListingStore
+from marketlens.streaming import listings as listing_stream, purchases as purchase_stream
+from marketlens.streaming.runner import finish, read_table_stream
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -215,3 +219,121 @@ def open_listing_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def advert_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_reports.advert_price_history(*_t(spark, tables_dir, "adverts", "advert_changes"))
+
+
+# ------------------------------------------------------------ estimated reports
+
+def approx_listing_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_listing_fences(*_t(spark, tables_dir, "flats"))
+
+
+def approx_item_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_item_reach(*_t(spark, tables_dir, "purchases"))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_amount_quantiles(*_t(spark, tables_dir, "purchases"))
+
+
+def approx_unit_price_median_by_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_unit_price_median_by_settlement(*_t(spark, tables_dir, "flats", "adverts", "cities"))
+
+
+def approx_distinct_buyers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_daily(*_t(spark, tables_dir, "purchases"))
+
+
+# ------------------------------------------------------------ audit and ingest
+
+AUDITED_TABLES = [
+    "purchases", "players", "races", "item_catalog", "flats", "cities", "place_types", "adverts", "advert_changes",
+]
+
+
+def referential_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.referential_audit(dict(zip(AUDITED_TABLES, _t(spark, tables_dir, *AUDITED_TABLES))))
+
+
+def players_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the player table (race names attached) to a new run folder and read it back."""
+    out = new_run_dir(spark, "players_ingest")
+    ingest.write_players(*_t(spark, tables_dir, "players", "races"), out)
+    return spark.read.parquet(out)
+
+
+def purchases_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean purchases and the quarantine in one pass; return the clean table."""
+    out = new_run_dir(spark, "purchases_ingest")
+    report = ingest.write_purchases(*_t(spark, tables_dir, "purchases"), out)
+    print(f"purchases_ingest: read {report.read}, kept {report.kept}, quarantined {report.set_aside} -> {out}")
+    return ingest.read_clean_purchases(spark, out)
+
+
+def listings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the joined listing table, orphan listings and flats without a listing; return the listings."""
+    out = new_run_dir(spark, "listings_ingest")
+    report = ingest.write_listings(*_t(spark, tables_dir, "adverts", "flats", "cities", "place_types"), out)
+    print(f"listings_ingest: rows {report.read}, listings {report.kept}, set aside {report.set_aside} -> {out}")
+    return ingest.read_clean_listings(spark, out)
+
+
+def advert_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the listings as a table, upsert the whole change feed into it, return the new version."""
+    store = ListingStore(spark, new_run_dir(spark, "advert_changes_merge"))
+    adverts, changes = _t(spark, tables_dir, "adverts", "advert_changes")
+    store.create(adverts)
+    store.apply(changes)
+    return store.current()
+
+
+# ------------------------------------------------------------ streaming
+
+def _purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table_stream(spark, tables_dir, "purchases")
+
+
+def stream_daily_item_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_daily_item_revenue")
+    return purchase_stream.DAILY_ITEM_REVENUE.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
+
+
+def stream_race_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_race_spend")
+    job = purchase_stream.race_spend(*_t(spark, tables_dir, "players"))
+    return job.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
+
+
+def stream_payer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_payer_activity")
+    job = purchase_stream.payer_activity_stream(*_t(spark, tables_dir, "players"))
+    return job.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
+
+
+def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_hourly_arrivals")
+    return purchase_stream.HOURLY_ARRIVALS.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
+
+
+def stream_daily_spend_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_daily_spend_on_time")
+    return purchase_stream.run_daily_spend_on_time(spark, _purchase_stream(spark, tables_dir), work)
+
+
+def stream_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream_top_items")
+    job = purchase_stream.top_items(*_t(spark, tables_dir, "item_catalog"))
+    return job.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
+
+
+def purchases_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "purchases_stream_ingest")
+    finish(purchase_stream.start_purchase_ingest(_purchase_stream(spark, tables_dir), f"{work}/table", f"{work}/progress"))
+    return purchase_stream.ingested_purchases(spark, f"{work}/table")
+
+
+def advert_changes_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "advert_changes_stream_merge")
+    store = ListingStore(spark, f"{work}/listings")
+    changes = read_table_stream(spark, tables_dir, "advert_changes")
+    finish(listing_stream.start_change_merge(store, *_t(spark, tables_dir, "adverts"), changes, f"{work}/progress"))
+    return store.current()

@@ -15,7 +15,13 @@ from marketlens.operators.aggregates import (
 from marketlens.operators.events import event_gaps, entity_cadence
 from marketlens.operators.outliers import inside_fences, trim_outliers
 from marketlens.operators.quantiles import exact_percentiles, percentile_fences
-from marketlens.operators.ranking import global_rank, tier_of_rank, equal_count_tiers, top_n_per_group
+from marketlens.operators.ranking import (
+    equal_count_tiers,
+    global_rank,
+    running_max_before,
+    tier_of_rank,
+    top_n_per_group,
+)
 
 __all__ = [
     "flag_rate",
@@ -38,4 +44,5 @@ __all__ = [
     "tier_of_rank",
     "equal_count_tiers",
     "top_n_per_group",
+    "running_max_before",
 ]

@@ -87,3 +87,28 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """``df`` with ``out``: the greatest ``value`` over all rows of strictly smaller ``order``.
+
+    ``df`` must hold one row per distinct ``order`` value (aggregate first).
+    The rows are range-sorted as in ``global_rank``; each sort partition takes
+    a running maximum of its own rows, and adds the maximum of all earlier
+    partitions (one row per partition).  NULL for the first row, and NULL
+    values are skipped.
+    """
+    ordered = reliable_checkpoint(df.orderBy(order).withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))
+    inside = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    within = ordered.withColumn("_within", F.max(value).over(inside))
+    # One row per partition of the sort: a bounded table.
+    earlier = ordered.groupBy("_part").agg(F.max(value).alias("_pmax")).select(
+        "_part",
+        F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    return (
+        within.join(F.broadcast(earlier), "_part", "inner")
+        .withColumn(out, F.greatest("_before", "_within"))
+        .drop("_mid", "_part", "_within", "_before")
+    )

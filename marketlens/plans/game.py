@@ -134,7 +134,12 @@ def payer_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
     the raw flag and labelled afterwards, so NULL and unexpected flag values
     each keep their own (unlabelled) row.
     """
-    per_player = per_player_sales(purchases).join(players.select("id", "payer"), "id", "inner")
+    return payer_activity_of_totals(players, per_player_sales(purchases))
+
+
+def payer_activity_of_totals(players: DataFrame, per_player_totals: DataFrame) -> DataFrame:
+    """``payer_activity`` from one row per buyer id with its ``purchases`` and ``spend``."""
+    per_player = per_player_totals.join(players.select("id", "payer"), "id", "inner")
     agg = per_player.groupBy("payer").agg(
         F.count(F.lit(1)).alias("count_users"),
         F.sum("purchases").alias("_sales"),

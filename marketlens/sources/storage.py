@@ -8,6 +8,7 @@ sub-folder, so runs never overwrite each other.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises when the session names none: a machine-local fallback would break
-    as soon as a second executor needs the data.
+    On a cluster the session must name one: a machine-local fallback would
+    break as soon as a second executor needs the data.  Under a ``local``
+    master every executor is one process on one machine, so when nothing is
+    set a new temporary folder is taken and set on the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage shared by all executors"
