@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import audit, estimates, game, listings as listing_reports, players as player_reports
-from marketlens.plans import purchases as log_reports, realty
+from marketlens.plans import purchases as log_reports, realty, sale_speed, suites
 from marketlens.sources import ingest, new_run_dir, read_table
 from marketlens.sources.listing_store import ListingStore
 from marketlens.streaming import listings as listing_stream, purchases as purchase_stream
@@ -337,3 +337,21 @@ def advert_changes_stream_merge(spark: SparkSession, tables_dir: str) -> DataFra
     changes = read_table_stream(spark, tables_dir, "advert_changes")
     finish(listing_stream.start_change_merge(store, *_t(spark, tables_dir, "adverts"), changes, f"{work}/progress"))
     return store.current()
+
+
+# ------------------------------------------------------------ suites and model
+
+def game_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suites.game_report_suite(spark, tables_dir, new_run_dir(spark, "game_report_suite"))
+
+
+def realty_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suites.realty_report_suite(spark, tables_dir, new_run_dir(spark, "realty_report_suite"))
+
+
+def sale_speed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_speed.sale_speed_model(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
+
+
+def sale_speed_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_speed.sale_speed_drivers(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
