@@ -58,6 +58,15 @@ def finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def partials_sink(partial: Callable[[DataFrame], DataFrame], out_dir: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function: overwrite this batch id's partials, so a re-run replaces them."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
+
+    return sink
+
+
 def start_partials(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
@@ -67,11 +76,7 @@ def start_partials(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start a query that writes ``partial(batch)`` to ``<out_dir>/batch=<id>`` per micro-batch."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(partials_sink(partial, out_dir)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
