@@ -1,6 +1,7 @@
 """Schema-agnostic DataFrame operators the reports are built from."""
 
 from marketlens.operators.aggregates import (
+    attach_row,
     flag_rate,
     condition_share,
     per_entity_totals,
@@ -24,6 +25,7 @@ from marketlens.operators.ranking import (
 )
 
 __all__ = [
+    "attach_row",
     "flag_rate",
     "condition_share",
     "per_entity_totals",

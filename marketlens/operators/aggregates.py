@@ -77,6 +77,20 @@ def per_entity_activity(per_entity: DataFrame, by: Sequence, entities: str = "en
     )
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with the columns of a one-row table (a global aggregate) added to every row.
+
+    The row is a scalar subquery: Spark computes it once, ahead of the main
+    plan, and inlines its value, so attaching it needs no join and no shuffle.
+    ``one_row`` must be a global aggregate, which always has exactly one row.
+    """
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("_row")).scalar()
+    return df.select("*", packed.alias("_row")).select(
+        *df.columns, *[F.col("_row").getField(c).alias(c) for c in cols]
+    )
+
+
 def item_penetration(events: DataFrame, item: str, entity: str) -> DataFrame:
     """Per item: events, distinct entities, and both as shares of the whole.
 
@@ -87,10 +101,11 @@ def item_penetration(events: DataFrame, item: str, entity: str) -> DataFrame:
     """
     pairs = events.groupBy(item, entity).agg(F.count(F.lit(1)).alias("_n"))
     per_item = pairs.groupBy(item).agg(F.sum("_n").alias("events"), F.count(F.lit(1)).alias("entities"))
-    totals = per_item.agg(F.sum("events").alias("_all_events")).crossJoin(
-        pairs.select(entity).distinct().agg(F.count(F.lit(1)).alias("_all_entities"))
+    totals = attach_row(
+        per_item.agg(F.sum("events").alias("_all_events")),
+        pairs.select(entity).distinct().agg(F.count(F.lit(1)).alias("_all_entities")),
     )
-    return per_item.crossJoin(F.broadcast(totals)).select(
+    return attach_row(per_item, totals).select(
         item, "events", "entities",
         F.try_divide(F.col("events").cast("double"), F.col("_all_events").cast("double")).alias("event_share"),
         F.try_divide(F.col("entities").cast("double"), F.col("_all_entities").cast("double")).alias("reach"),
@@ -114,11 +129,11 @@ def share_of_total(grouped: DataFrame, measures: Mapping[str, str], scale: int |
     """Each group's part of the grand total of each measure.
 
     ``measures`` maps an output name to a measure column.  The totals are one
-    aggregate row, broadcast to every group; the shares are exact when
+    aggregate row attached to every group; the shares are exact when
     ``scale`` is set, and NULL when a total is zero.
     """
     totals = grouped.agg(*[F.sum(m).alias(f"_total_{m}") for m in set(measures.values())])
-    out = grouped.crossJoin(F.broadcast(totals))
+    out = attach_row(grouped, totals)
     for name, m in measures.items():
         ratio = (round_ratio(m, f"_total_{m}", scale) if scale is not None
                  else F.try_divide(F.col(m).cast("double"), F.col(f"_total_{m}").cast("double")))

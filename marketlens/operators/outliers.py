@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.aggregates import attach_row
+
 
 def inside_fences(rules: Mapping[str, tuple]) -> Column:
     """True when every rule holds.
@@ -34,11 +36,12 @@ def trim_outliers(df: DataFrame, fences: DataFrame, rules: Mapping[str, tuple])
 
     ``fences`` is a one-row table; ``rules`` maps a column to
     ``(lower fence column or None, upper fence column or None, keep_null)``.
-    The one-row table is broadcast, so trimming is a filter with no shuffle.
+    The one-row table is attached as a scalar subquery, so trimming is a
+    filter with no join and no shuffle.
     """
     resolved = {
         col: (F.col(lo) if lo else None, F.col(hi) if hi else None, keep)
         for col, (lo, hi, keep) in rules.items()
     }
     fence_cols = fences.columns
-    return df.crossJoin(F.broadcast(fences)).where(inside_fences(resolved)).drop(*fence_cols)
+    return attach_row(df, fences).where(inside_fences(resolved)).drop(*fence_cols)

@@ -31,6 +31,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.aggregates import attach_row
+
 DEFAULT_ACCURACY = 10000
 
 
@@ -154,12 +156,12 @@ def exact_percentiles(
 def _attach(rows: DataFrame, per_group: DataFrame, by: list[str]) -> DataFrame:
     """Attach a one-row-per-group table to every row.
 
-    Without groups the table has exactly one row, so it is broadcast.  With
+    Without groups the table has exactly one row, attached as a scalar subquery.  With
     groups the join is left to the planner, which broadcasts it only when its
     measured size is under the session's broadcast threshold.
     """
     if not by:
-        return rows.crossJoin(F.broadcast(per_group))
+        return attach_row(rows, per_group)
     return _join_groups(rows, per_group, by)
 
 

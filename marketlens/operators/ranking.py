@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.aggregates import attach_row
 from marketlens.sources.storage import reliable_checkpoint
 
 _POSITION_BITS = 33
@@ -71,7 +72,7 @@ def equal_count_tiers(
     ranked = global_rank(df, order, "_rank")
     total = ranked.agg(F.count(F.lit(1)).alias("_total"))
     return (
-        ranked.crossJoin(F.broadcast(total))
+        attach_row(ranked, total)
         .withColumn(tier_col, tier_of_rank("_rank", "_total", tiers))
         .drop("_rank", "_total")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import valid_day
+from marketlens.operators import attach_row
 from marketlens.plans.realty import FENCES, trimmed_listing_rows, unit_price, with_places
 
 # Rank error of the quantile sketches, as a fraction of the row count.
@@ -66,7 +67,7 @@ def approx_item_reach(purchases: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     )
     total = per_item.agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("_all"))
     # ``total`` is a global aggregate: exactly one row.
-    return per_item.crossJoin(F.broadcast(total)).select(
+    return attach_row(per_item, total).select(
         "item_code",
         "purchases",
         F.hll_sketch_estimate("_sk").cast("double").alias("buyers_estimate"),

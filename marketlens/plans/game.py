@@ -21,6 +21,7 @@ from marketlens.functions import (
     valid_day,
 )
 from marketlens.operators import (
+    attach_row,
     catalog_coverage,
     entity_cadence,
     equal_count_tiers,
@@ -107,7 +108,7 @@ def purchase_stats(purchases: DataFrame) -> DataFrame:
     )
     # A global aggregate always returns one row, also when there is no amount.
     med_row = med.agg(F.max(exact_median).alias("_median"))
-    return stats.crossJoin(F.broadcast(med_row)).select(
+    return attach_row(stats, med_row).select(
         "count_amount",
         F.col("sum_amount").cast("decimal(22,2)"),
         "max_amount",

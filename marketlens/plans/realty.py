@@ -29,7 +29,14 @@ from marketlens.functions import (
     round_ratio,
     sales_period,
 )
-from marketlens.operators import group_mode, inside_fences, percentile_fences, share_of_total, trim_outliers
+from marketlens.operators import (
+    attach_row,
+    group_mode,
+    inside_fences,
+    percentile_fences,
+    share_of_total,
+    trim_outliers,
+)
 
 # Output name -> (column, percentile level) of the outlier fences.
 FENCES = {
@@ -69,11 +76,11 @@ def trimmed_listings(flats: DataFrame) -> DataFrame:
 def trim_audit(flats: DataFrame) -> DataFrame:
     """What the trim removes: per rule its fences, NULL values, rejected flats, and flats kept by all rules.
 
-    One aggregate over the flats (with the one-row fences broadcast), then
+    One aggregate over the flats (with the one-row fences attached), then
     unpivoted into one row per rule.
     """
     fences = listing_fences(flats)
-    rows = flats.crossJoin(F.broadcast(fences))
+    rows = attach_row(flats, fences)
     passes = {}
     for col, (lo, hi, keep) in TRIM_RULES.items():
         passes[col] = inside_fences({col: (F.col(lo) if lo else None, F.col(hi) if hi else None, keep)})
@@ -244,7 +251,7 @@ def listing_seasonality_as_written(flats: DataFrame, adverts: DataFrame, place_t
     profile = monthly_profile(rows, F.col("first_day_exposition"))
     removed_total = rows.agg(F.count("days_exposition").alias("_removed"))
     posting = _side(profile, "posting", SELLERS_TAG)
-    return posting.crossJoin(F.broadcast(removed_total)).select(
+    return attach_row(posting, removed_total).select(
         *posting.columns,
         F.lit(BUYERS_TAG).alias("removal_tag"),
         F.col("posting_number_month").alias("removal_number_month"),
