@@ -2,6 +2,7 @@
 
 from marketlens.operators.aggregates import (
     attach_row,
+    expand_counts,
     flag_rate,
     condition_share,
     per_entity_totals,
@@ -26,6 +27,7 @@ from marketlens.operators.ranking import (
 
 __all__ = [
     "attach_row",
+    "expand_counts",
     "flag_rate",
     "condition_share",
     "per_entity_totals",

@@ -149,3 +149,20 @@ def group_mode(col: str) -> Column:
 def rank_within(order: Sequence[Column], by: Sequence = ()) -> Column:
     """``row_number`` over a small aggregated table (months, items of a catalogue)."""
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 1 << 20) -> DataFrame:
+    """Each row of ``df`` repeated ``count_col`` times (rows with a count below 1 vanish).
+
+    The copies are made in chunks of at most ``chunk`` rows: first one row per
+    chunk, spread over the tasks by a shuffle of those few rows, then each
+    chunk exploded on its own.  So a row whose count is a third of the output
+    is still expanded by many tasks, and no array longer than ``chunk`` exists.
+    """
+    n = F.col(count_col).cast("long")
+    chunks = df.where(n >= 1).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)).cast("long")))
+    )
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk))
+    spread = chunks.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_copy")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import exact_ratio, month_start, round_ratio, safe_ratio, valid_day
-from marketlens.operators import entity_cadence, equal_count_tiers, exact_percentiles, event_gaps
+from marketlens.operators import entity_cadence, equal_count_tiers, exact_percentiles, event_gaps, expand_counts
 from marketlens.plans.game import dated_sales, per_player_sales, sales
 
 
@@ -104,12 +104,12 @@ def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """
     per_day = dated_sales(purchases).groupBy("id", "day").agg(F.count(F.lit(1)).alias("_k"))
     gaps = event_gaps(per_day, "id", "day", gap_col="_gap")
-    return gaps.select(
-        "id", "day",
-        F.explode(
-            F.concat(F.array(F.col("_gap")), F.array_repeat(F.lit(0), (F.col("_k") - 1).cast("int")))
-        ).alias("gap_days"),
-    ).select("id", "day", F.col("gap_days").cast("int"))
+    first = gaps.select("id", "day", F.col("_gap").cast("int").alias("gap_days"))
+    # The same-day repeats, copied in bounded chunks however many a player made that day.
+    repeats = expand_counts(gaps.select("id", "day", (F.col("_k") - 1).alias("_n")), "_n").select(
+        "id", "day", F.lit(0).alias("gap_days")
+    )
+    return first.unionByName(repeats)
 
 
 def buyer_cadence(purchases: DataFrame, min_purchases: int = 25) -> DataFrame:

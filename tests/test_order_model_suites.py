@@ -106,3 +106,13 @@ def test_suites_write_every_report_whole(spark, data_dir):
         assert set(summary) == set(reports)
         for name in reports:
             assert summary[name] == getattr(jobs, name)(spark, tables).count(), name
+
+
+def test_expand_counts_makes_exact_copies_in_chunks(spark):
+    from marketlens.operators import expand_counts
+
+    rows = [("a", 0), ("b", 1), ("c", 7), ("d", 23), ("e", -2), ("c", 3)]
+    df = spark.createDataFrame(rows, "k string, n long")
+    got = sorted(tuple(r) for r in expand_counts(df, "n", chunk=5).collect())
+    want = sorted((k, n) for k, n in rows for _ in range(max(n, 0)))
+    assert got == want
