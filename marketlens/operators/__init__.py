@@ -15,6 +15,7 @@ from marketlens.operators.aggregates import (
     rank_within,
 )
 from marketlens.operators.events import event_gaps, entity_cadence
+from marketlens.operators.profiles import numeric_profile, seasonal_profile, unit_price_profile
 from marketlens.operators.outliers import inside_fences, trim_outliers
 from marketlens.operators.quantiles import exact_percentiles, percentile_fences
 from marketlens.operators.ranking import (
@@ -27,6 +28,9 @@ from marketlens.operators.ranking import (
 
 __all__ = [
     "attach_row",
+    "numeric_profile",
+    "seasonal_profile",
+    "unit_price_profile",
     "expand_counts",
     "flag_rate",
     "condition_share",

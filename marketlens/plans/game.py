@@ -17,15 +17,13 @@ from marketlens.functions import (
     TIER_LABELS,
     label_values,
     round_ratio,
-    safe_ratio,
     valid_day,
 )
 from marketlens.operators import (
-    attach_row,
+    numeric_profile,
     catalog_coverage,
     entity_cadence,
     equal_count_tiers,
-    exact_percentiles,
     item_penetration,
 )
 
@@ -94,28 +92,14 @@ def purchase_stats(purchases: DataFrame) -> DataFrame:
     are exact and rounded to 2 places, halves away from zero; the median is
     found by distributed rank selection, not by gathering the log.
     """
-    stats = purchases.agg(
-        F.count(F.lit(1)).alias("count_amount"),
-        F.sum("amount").alias("sum_amount"),
-        F.max("amount").alias("max_amount"),
-        F.min("amount").alias("min_amount"),
-        F.count("amount").alias("_known"),
-        F.stddev_samp(F.col("amount").cast("double")).alias("_sd"),
-    )
-    med = exact_percentiles(purchases, "amount", {"_med": 0.5}, kind="cont", keep_bounds=True)
-    exact_median = F.when(F.col("_med_frac") == 0, F.col("_med_lo")).otherwise(
-        (F.col("_med_lo") + F.col("_med_hi")) / F.lit(2)
-    )
-    # A global aggregate always returns one row, also when there is no amount.
-    med_row = med.agg(F.max(exact_median).alias("_median"))
-    return attach_row(stats, med_row).select(
-        "count_amount",
-        F.col("sum_amount").cast("decimal(22,2)"),
-        "max_amount",
-        "min_amount",
-        round_ratio("sum_amount", "_known", 2).alias("avg_amount"),
-        F.round(F.col("_median"), 2).cast("double").alias("median_amount"),
-        F.round(F.col("_sd"), 2).alias("stddev_amount"),
+    return numeric_profile(purchases, "amount").select(
+        F.col("rows").alias("count_amount"),
+        F.col("sum").cast("decimal(22,2)").alias("sum_amount"),
+        F.col("max").alias("max_amount"),
+        F.col("min").alias("min_amount"),
+        round_ratio("sum", "known", 2).alias("avg_amount"),
+        F.round(F.col("median"), 2).cast("double").alias("median_amount"),
+        F.round(F.col("stddev"), 2).alias("stddev_amount"),
     )
 
 

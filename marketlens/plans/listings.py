@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import METRO, TOWN, month_start, region_label, removal_day, round_even, round_ratio, safe_ratio
-from marketlens.operators import exact_percentiles, group_mode
+from marketlens.functions import METRO, TOWN, month_start, region_label, removal_day, round_ratio, safe_ratio
+from marketlens.operators import exact_percentiles, group_mode, unit_price_profile
 from marketlens.plans.realty import trimmed_listing_rows, unit_price, with_places
 
 
@@ -33,19 +33,8 @@ def mode_rooms_by_settlement(flats: DataFrame, adverts: DataFrame, cities: DataF
 
 def unit_price_by_rooms(flats, adverts, cities, place_types, metro: str = METRO) -> DataFrame:
     """Town listings per (region, rooms): listings, rounded mean unit price and area, median storeys."""
-    rows = _town_rows(flats, adverts, cities, place_types)
-    agg = rows.groupBy(region_label("city", metro).alias("region"), "rooms").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.avg(unit_price()).alias("_unit"),
-        F.avg("total_area").alias("_area"),
-        F.median("floors_total").alias("median_floors_total"),
-    )
-    return agg.select(
-        "region", "rooms", "listings",
-        round_even("_unit").alias("avg_cost_per_square_meter"),
-        round_even("_area").alias("avg_total_area"),
-        "median_floors_total",
-    )
+    rows = _town_rows(flats, adverts, cities, place_types).withColumn("region", region_label("city", metro))
+    return unit_price_profile(rows, "last_price", "total_area", ["region", "rooms"], medians=["floors_total"])
 
 
 def sell_speed_by_rooms(flats, adverts, cities, place_types, metro: str = METRO) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import exact_ratio, month_start, round_ratio, safe_ratio, valid_day
-from marketlens.operators import entity_cadence, equal_count_tiers, exact_percentiles, event_gaps, expand_counts
+from marketlens.operators import (
+    entity_cadence,
+    equal_count_tiers,
+    event_gaps,
+    expand_counts,
+    numeric_profile,
+)
 from marketlens.plans.game import dated_sales, per_player_sales, sales
 
 
@@ -21,28 +27,15 @@ def amount_profile_by_item(purchases: DataFrame) -> DataFrame:
     The mean is the exact quotient of the decimal sum; the median is exact
     (distributed rank selection per item) and unrounded.
     """
-    stats = purchases.groupBy("item_code").agg(
-        F.count(F.lit(1)).alias("count_amount"),
-        F.sum("amount").alias("sum_amount"),
-        F.max("amount").alias("max_amount"),
-        F.min("amount").alias("min_amount"),
-        F.count("amount").alias("_known"),
-        F.stddev_samp(F.col("amount").cast("double")).alias("stddev_amount"),
-    )
-    med = exact_percentiles(purchases, "amount", {"_med": 0.5}, by=["item_code"], kind="cont", keep_bounds=True)
-    med = med.select(
+    return numeric_profile(purchases, "amount", by=["item_code"]).select(
         "item_code",
-        F.when(F.col("_med_frac") == 0, F.col("_med_lo"))
-        .otherwise((F.col("_med_lo") + F.col("_med_hi")) / F.lit(2))
-        .cast("double").alias("median_amount"),
-    )
-    # NULL item codes must meet their own median row, so join null-safely.
-    joined = stats.join(med, stats["item_code"].eqNullSafe(med["item_code"]), "left").drop(med["item_code"])
-    return joined.select(
-        "item_code", "count_amount",
-        F.col("sum_amount").cast("decimal(22,2)"), "max_amount", "min_amount",
-        exact_ratio("sum_amount", "_known").alias("avg_amount"),
-        "median_amount", "stddev_amount",
+        F.col("rows").alias("count_amount"),
+        F.col("sum").cast("decimal(22,2)").alias("sum_amount"),
+        F.col("max").alias("max_amount"),
+        F.col("min").alias("min_amount"),
+        F.col("mean").alias("avg_amount"),
+        F.col("median").cast("double").alias("median_amount"),
+        F.col("stddev").alias("stddev_amount"),
     )
 
 

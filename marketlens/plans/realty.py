@@ -11,9 +11,7 @@ used as a denominator comes from the grouped result, not from a rescan.
 
 from __future__ import annotations
 
-import datetime
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import (
@@ -31,6 +29,7 @@ from marketlens.functions import (
 )
 from marketlens.operators import (
     attach_row,
+    seasonal_profile,
     group_mode,
     inside_fences,
     percentile_fences,
@@ -194,19 +193,12 @@ def monthly_profile(rows: DataFrame, day) -> DataFrame:
     The result has at most 12 rows, so the share total and the rank are
     windows over that small table.
     """
-    per_month = rows.groupBy(F.month(day).cast("int").alias("number_month")).agg(
-        F.count(F.lit(1)).alias("count_advert"),
-        F.avg(unit_price()).alias("_unit"),
-        F.avg("total_area").alias("_area"),
-    )
-    every = Window.partitionBy()
-    return per_month.select(
-        "number_month", "count_advert",
-        round_ratio(F.col("count_advert"), F.sum("count_advert").over(every), 2).alias("share_advert"),
+    profile = seasonal_profile(rows, day, {"_unit": F.avg(unit_price()), "_area": F.avg("total_area")})
+    return profile.select(
+        "number_month", "count_advert", "share_advert",
         round_even("_unit").alias("avg_cost_per_square_meter"),
         round_even("_area").alias("avg_total_area"),
-        F.row_number().over(Window.orderBy(F.col("count_advert").desc(), F.col("number_month").asc()))
-        .cast("int").alias("rank_month"),
+        "rank_month",
     )
 
 
