@@ -355,3 +355,13 @@ def sale_speed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sale_speed_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sale_speed.sale_speed_drivers(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
+
+
+# ------------------------------------------------------------ further reports
+
+def price_cut_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.price_cut_effect(*_t(spark, tables_dir, "flats", "adverts", "advert_changes", "cities"))
+
+
+def buyer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_reports.buyer_retention_by_cohort(*_t(spark, tables_dir, "purchases"))

@@ -176,3 +176,38 @@ def advert_price_history(adverts: DataFrame, advert_changes: DataFrame) -> DataF
         F.when(F.col("first_price") != 0, F.col("latest_price") / F.col("first_price")).alias("price_ratio"),
         F.col("latest_days").isNotNull().alias("removed"),
     )
+
+
+def price_cut_effect(flats: DataFrame, adverts: DataFrame, advert_changes: DataFrame, cities: DataFrame,
+                     metro: str = METRO) -> DataFrame:
+    """Whether listings whose price was cut sell faster: per region and cut flag, volume and days on market.
+
+    Every listing with a flat counts (no trim).  A listing's price was cut when
+    its latest change (greatest ``changed_at``, then ``change_id``) asks less
+    than the published price; a listing without changes, or whose latest price
+    is not lower or unknown, was not cut.  Days on market are the latest
+    change's when the listing changed, otherwise the published ones.  The
+    change feed is reduced to one row per listing before the join.
+    """
+    latest = latest_changes(advert_changes)
+    rows = (
+        adverts.join(flats.select("id", "city_id"), "id", "inner")
+        .join(latest, "id", "left")
+        .join(cities, "city_id", "left")
+    )
+    cut = F.coalesce(F.col("latest_price") < F.col("last_price"), F.lit(False))
+    days = F.when(F.col("changes").isNotNull(), F.col("latest_days")).otherwise(F.col("days_exposition"))
+    agg = rows.select(region_label("city", metro).alias("region"), cut.alias("price_cut"), days.alias("days")).groupBy(
+        "region", "price_cut"
+    ).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("days").alias("sold"),
+        F.median("days").alias("median_days"),
+        F.sum("days").alias("_days"),
+    )
+    return agg.select(
+        "region", "price_cut", "listings", "sold",
+        safe_ratio("sold", "listings").alias("sold_share"),
+        "median_days",
+        round_ratio("_days", "sold", 2).alias("avg_days"),
+    )

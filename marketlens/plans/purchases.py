@@ -216,3 +216,27 @@ def purchase_arrival_lag(purchases: DataFrame) -> DataFrame:
     total = F.sum("rows").over(Window.partitionBy())
     # One row per distinct lag value: bounded by the log's lateness, not its size.
     return per_lag.select("lag_days", "rows", safe_ratio(F.col("rows"), total).alias("share"))
+
+
+def buyer_retention_by_cohort(purchases: DataFrame) -> DataFrame:
+    """Per month of a buyer's first dated sale and each later month: buyers active and their share of the cohort.
+
+    Sales are first reduced to one row per (buyer, month), so a buyer with a
+    third of all sales is a few dozen rows.  Each buyer's cohort is the
+    earliest of those months; ``months_after`` counts calendar months from it
+    (0 is the cohort month itself, whose share is 1).
+    """
+    active = dated_sales(purchases).select("id", month_start("day").alias("month")).distinct()
+    first = active.groupBy("id").agg(F.min("month").alias("cohort_month"))
+    spans = active.join(first, "id", "inner").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_after"),
+    )
+    per_offset = spans.groupBy("cohort_month", "months_after").agg(F.count(F.lit(1)).alias("buyers"))
+    sizes = per_offset.where(F.col("months_after") == 0).select(
+        "cohort_month", F.col("buyers").alias("cohort_buyers")
+    )
+    return per_offset.join(sizes, "cohort_month", "inner").select(
+        "cohort_month", "months_after", "buyers", "cohort_buyers",
+        safe_ratio("buyers", "cohort_buyers").alias("retention"),
+    )
