@@ -80,12 +80,14 @@ DAILY_ITEM_REVENUE = AggregatingStream(_item_day_partial, _item_day_final)
 # ------------------------------------------------------------- spend per race
 
 def race_spend(players: DataFrame) -> AggregatingStream:
-    """Spend, purchases and buyers per race; each batch is joined to the fixed player table."""
+    """Spend, purchases and buyers per race; each batch's buyer totals are joined to the fixed player table."""
     roster = players.select("id", "race_id")
 
     def partial(batch: DataFrame) -> DataFrame:
-        sold = batch.where(F.col("amount") > 0).join(roster, "id", "inner")
-        return sold.groupBy("race_id", "id").agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("spend"))
+        per_buyer = batch.where(F.col("amount") > 0).groupBy("id").agg(
+            F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("spend")
+        )
+        return per_buyer.join(roster, "id", "inner").select("race_id", "id", "purchases", "spend")
 
     def final(parts: DataFrame) -> DataFrame:
         buyer = parts.groupBy("race_id", "id").agg(F.sum("purchases").alias("purchases"), F.sum("spend").alias("spend"))
@@ -179,23 +181,38 @@ def on_time_rows(rows: DataFrame, lateness_days: int = 3) -> DataFrame:
     forward with the distributed ``running_max_before``, so the result depends
     only on receive times, never on how the rows were batched.
     """
+    return _flag_late(rows, _limits(rows, lateness_days))
+
+
+def _limits(rows: DataFrame, lateness_days: int) -> DataFrame:
     per_instant = rows.groupBy("received_at").agg(F.max("day").alias("_latest"))
-    limits = running_max_before(per_instant, "received_at", "_latest", "_mark").select(
+    return running_max_before(per_instant, "received_at", "_latest", "_mark").select(
         "received_at", F.date_sub("_mark", lateness_days).alias("_limit")
     )
+
+
+def _flag_late(rows: DataFrame, limits: DataFrame) -> DataFrame:
     return rows.join(limits, "received_at", "inner").withColumn(
         "too_late", F.coalesce(F.col("day") < F.col("_limit"), F.lit(False))
     ).drop("_limit")
 
 
 def daily_spend_on_time(rows: DataFrame, lateness_days: int = 3) -> DataFrame:
-    """Per day with a positive row: on-time purchases and spend, and too-late purchases."""
-    flagged = on_time_rows(rows, lateness_days).where(F.col("amount") > 0)
+    """Per day with a positive row: on-time purchases and spend, and too-late purchases.
+
+    Positive rows are first counted per (receive time, day), so a receive time
+    or day holding a third of the rows is one row per task before the join to
+    the limits.
+    """
+    positive = rows.where(F.col("amount") > 0).groupBy("received_at", "day").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s")
+    )
+    flagged = _flag_late(positive, _limits(rows, lateness_days))
     on_time = ~F.col("too_late")
     return flagged.groupBy("day").agg(
-        F.count_if(on_time).alias("purchases"),
-        F.coalesce(F.sum(F.when(on_time, F.col("amount"))), F.lit(0)).cast(MONEY).alias("spend"),
-        F.count_if(F.col("too_late")).alias("too_late"),
+        F.coalesce(F.sum(F.when(on_time, F.col("_n"))), F.lit(0)).cast("bigint").alias("purchases"),
+        F.coalesce(F.sum(F.when(on_time, F.col("_s"))), F.lit(0)).cast(MONEY).alias("spend"),
+        F.coalesce(F.sum(F.when(F.col("too_late"), F.col("_n"))), F.lit(0)).cast("bigint").alias("too_late"),
     )
 
 
