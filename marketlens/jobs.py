@@ -7,6 +7,8 @@ lazy DataFrame; the caller decides whether to show, collect or write it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import audit, estimates, game, listings as listing_reports, players as player_reports
@@ -17,6 +19,9 @@ from marketlens.streaming import listings as listing_stream, purchases as purcha
 from marketlens.streaming.runner import finish, read_table_stream
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 
@@ -265,7 +270,7 @@ def purchases_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean purchases and the quarantine in one pass; return the clean table."""
     out = new_run_dir(spark, "purchases_ingest")
     report = ingest.write_purchases(*_t(spark, tables_dir, "purchases"), out)
-    print(f"purchases_ingest: read {report.read}, kept {report.kept}, quarantined {report.set_aside} -> {out}")
+    log.info("purchases_ingest: read %d, kept %d, quarantined %d -> %s", report.read, report.kept, report.set_aside, out)
     return ingest.read_clean_purchases(spark, out)
 
 
@@ -273,7 +278,7 @@ def listings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the joined listing table, orphan listings and flats without a listing; return the listings."""
     out = new_run_dir(spark, "listings_ingest")
     report = ingest.write_listings(*_t(spark, tables_dir, "adverts", "flats", "cities", "place_types"), out)
-    print(f"listings_ingest: rows {report.read}, listings {report.kept}, set aside {report.set_aside} -> {out}")
+    log.info("listings_ingest: rows %d, listings %d, set aside %d -> %s", report.read, report.kept, report.set_aside, out)
     return ingest.read_clean_listings(spark, out)
 
 
