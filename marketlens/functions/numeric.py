@@ -44,8 +44,10 @@ def round_ratio(num, den, scale: int = 2) -> Column:
 def exact_ratio(num, den) -> Column:
     """Unrounded ``num / den`` for decimal or integer inputs, computed in decimal then cast to double.
 
-    Dividing decimals first keeps 18 fractional digits, so the double is the
-    nearest one to the true quotient.  NULL when the denominator is zero or NULL.
+    The decimal quotient keeps 16 fractional digits, so the double is within
+    about 1e-16 of the true quotient: the nearest double for quotients of 1 and
+    more, a few ulps off for small ones.  NULL when the denominator is zero or
+    NULL.
     """
     n = _col(num).cast(_WORK_TYPE)
     # A narrow denominator type keeps 16 fractional digits in the quotient.
