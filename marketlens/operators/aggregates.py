@@ -80,15 +80,14 @@ def per_entity_activity(per_entity: DataFrame, by: Sequence, entities: str = "en
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """``df`` with the columns of a one-row table (a global aggregate) added to every row.
 
-    The row is a scalar subquery: Spark computes it once, ahead of the main
-    plan, and inlines its value, so attaching it needs no join and no shuffle.
-    ``one_row`` must be a global aggregate, which always has exactly one row.
+    ``one_row`` must be a global aggregate, which always has exactly one row,
+    so broadcasting it is safe at any scale.  It is joined on a constant key:
+    each task probes a one-entry hash table, with no shuffle of ``df`` and no
+    pairing of rows, and the row is computed alongside the main plan.
     """
-    cols = one_row.columns
-    packed = one_row.select(F.struct(*cols).alias("_row")).scalar()
-    return df.select("*", packed.alias("_row")).select(
-        *df.columns, *[F.col("_row").getField(c).alias(c) for c in cols]
-    )
+    key = "_attach_key"
+    small = F.broadcast(one_row.withColumn(key, F.lit(0)))
+    return df.withColumn(key, F.lit(0)).join(small, key, "inner").drop(key)
 
 
 def item_penetration(events: DataFrame, item: str, entity: str) -> DataFrame:
