@@ -62,9 +62,13 @@ def listing_fences(flats: DataFrame) -> DataFrame:
     return percentile_fences(flats, FENCES).select(*FENCES)
 
 
-def trimmed_flats(flats: DataFrame) -> DataFrame:
-    """Flats strictly inside the fences; NULL rooms, balconies and heights pass, NULL areas do not."""
-    return trim_outliers(flats, listing_fences(flats), TRIM_RULES)
+def trimmed_flats(flats: DataFrame, fences: DataFrame | None = None) -> DataFrame:
+    """Flats strictly inside the fences; NULL rooms, balconies and heights pass, NULL areas do not.
+
+    ``fences`` is ``listing_fences(flats)``, computed here unless given: a job
+    running several reports computes it once and hands it to each.
+    """
+    return trim_outliers(flats, listing_fences(flats) if fences is None else fences, TRIM_RULES)
 
 
 def trimmed_listings(flats: DataFrame) -> DataFrame:
@@ -113,9 +117,9 @@ def listing_period_labels(adverts: DataFrame) -> DataFrame:
     return adverts.select("id", "days_exposition", sales_period("days_exposition").alias("sales_period"))
 
 
-def trimmed_listing_rows(flats: DataFrame, adverts: DataFrame) -> DataFrame:
+def trimmed_listing_rows(flats: DataFrame, adverts: DataFrame, fences: DataFrame | None = None) -> DataFrame:
     """Trimmed flats joined to their listing (one row per listing that has a kept flat)."""
-    return trimmed_flats(flats).join(adverts, "id", "inner")
+    return trimmed_flats(flats, fences).join(adverts, "id", "inner")
 
 
 def with_places(rows: DataFrame, cities: DataFrame | None = None, place_types: DataFrame | None = None,
@@ -136,13 +140,13 @@ def unit_price() -> "F.Column":
 # ------------------------------------------------- time on market by segment
 
 def listing_duration_segments(flats: DataFrame, adverts: DataFrame, cities: DataFrame, place_types: DataFrame,
-                              metro: str = METRO, kind: str = TOWN) -> DataFrame:
+                              metro: str = METRO, kind: str = TOWN, fences: DataFrame | None = None) -> DataFrame:
     """Sold town listings per (time-on-market period, region).
 
     A NULL period (no band matches) is its own group, and its rooms mode is
     NULL.  The three shares use totals over both regions and all periods.
     """
-    rows = with_places(trimmed_listing_rows(flats, adverts), cities, place_types).where(
+    rows = with_places(trimmed_listing_rows(flats, adverts, fences), cities, place_types).where(
         (F.col("type") == kind) & F.col("days_exposition").isNotNull()
     )
     seg = rows.groupBy(
@@ -179,8 +183,8 @@ def listing_duration_segments(flats: DataFrame, adverts: DataFrame, cities: Data
 
 # -------------------------------------------------------------- seasonality
 
-def _seasonal_selection(flats, adverts, place_types, start, end, kind) -> DataFrame:
-    rows = with_places(trimmed_listing_rows(flats, adverts), None, place_types)
+def _seasonal_selection(flats, adverts, place_types, start, end, kind, fences=None) -> DataFrame:
+    rows = with_places(trimmed_listing_rows(flats, adverts, fences), None, place_types)
     return rows.where(
         (F.col("type") == kind)
         & F.col("first_day_exposition").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
@@ -214,14 +218,15 @@ def _side(profile: DataFrame, prefix: str, tag: str) -> DataFrame:
 
 
 def listing_seasonality(flats: DataFrame, adverts: DataFrame, place_types: DataFrame,
-                        start: str = "2015-01-01", end: str = "2018-12-31", kind: str = TOWN) -> DataFrame:
+                        start: str = "2015-01-01", end: str = "2018-12-31", kind: str = TOWN,
+                        fences: DataFrame | None = None) -> DataFrame:
     """Month-of-year postings against real removals of town listings published in [start, end].
 
     The removal month is that of publication day plus days on market (rounded,
     halves to even), which may fall after ``end``.  Months seen on one side
     only have NULLs on the other.
     """
-    rows = _seasonal_selection(flats, adverts, place_types, start, end, kind)
+    rows = _seasonal_selection(flats, adverts, place_types, start, end, kind, fences)
     posting = _side(monthly_profile(rows, F.col("first_day_exposition")), "posting", SELLERS_TAG)
     removed = rows.where(F.col("days_exposition").isNotNull())
     removal = _side(
@@ -232,14 +237,14 @@ def listing_seasonality(flats: DataFrame, adverts: DataFrame, place_types: DataF
 
 def listing_seasonality_as_written(flats: DataFrame, adverts: DataFrame, place_types: DataFrame,
                                    start: str = "2015-01-01", end: str = "2018-12-31",
-                                   kind: str = TOWN) -> DataFrame:
+                                   kind: str = TOWN, fences: DataFrame | None = None) -> DataFrame:
     """The monthly table as originally specified: its removal side repeats the posting side.
 
     Only the removal share differs: the posting count over the number of
     selected listings that were removed, so those shares can sum past 1.
     ``listing_seasonality`` is the corrected form.
     """
-    rows = _seasonal_selection(flats, adverts, place_types, start, end, kind)
+    rows = _seasonal_selection(flats, adverts, place_types, start, end, kind, fences)
     profile = monthly_profile(rows, F.col("first_day_exposition"))
     removed_total = rows.agg(F.count("days_exposition").alias("_removed"))
     posting = _side(profile, "posting", SELLERS_TAG)
@@ -258,14 +263,16 @@ def listing_seasonality_as_written(flats: DataFrame, adverts: DataFrame, place_t
 # ----------------------------------------------------------- settlements
 
 def settlement_market(flats: DataFrame, adverts: DataFrame, cities: DataFrame, metro: str = METRO,
-                      min_listings: int = 20) -> DataFrame:
+                      min_listings: int = 20, fences: DataFrame | None = None) -> DataFrame:
     """Per settlement outside the metro with at least ``min_listings`` listings: the market profile.
 
     The apartment and open-plan shares use totals over *all* selected
     settlements, taken before the ``min_listings`` filter.  The period is that
     of the unrounded mean days on market, else "on sale".
     """
-    rows = with_places(trimmed_listing_rows(flats, adverts), cities, known_city=True).where(F.col("city") != metro)
+    rows = with_places(trimmed_listing_rows(flats, adverts, fences), cities, known_city=True).where(
+        F.col("city") != metro
+    )
     per_city = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("count_advert"),
         F.count("days_exposition").alias("removal_advert"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import game, realty
-from marketlens.sources import read_table
+from marketlens.sources import read_table, reliable_checkpoint
 
 GAME_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "payer_share": lambda t: game.payer_share(t["players"]),
@@ -28,24 +28,33 @@ GAME_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "purchase_frequency": lambda t: game.purchase_frequency(t["purchases"], t["players"]),
 }
 
+# The listing reports share one set of fences, computed once per run (see ``realty_report_suite``).
 REALTY_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "listing_duration_segments": lambda t: realty.listing_duration_segments(
-        t["flats"], t["adverts"], t["cities"], t["place_types"]
+        t["flats"], t["adverts"], t["cities"], t["place_types"], fences=t["fences"]
+    ),
+    "listing_seasonality": lambda t: realty.listing_seasonality(
+        t["flats"], t["adverts"], t["place_types"], fences=t["fences"]
     ),
-    "listing_seasonality": lambda t: realty.listing_seasonality(t["flats"], t["adverts"], t["place_types"]),
     "listing_seasonality_as_written": lambda t: realty.listing_seasonality_as_written(
-        t["flats"], t["adverts"], t["place_types"]
+        t["flats"], t["adverts"], t["place_types"], fences=t["fences"]
     ),
-    "settlement_market": lambda t: realty.settlement_market(t["flats"], t["adverts"], t["cities"]),
+    "settlement_market": lambda t: realty.settlement_market(t["flats"], t["adverts"], t["cities"], fences=t["fences"]),
 }
 
 GAME_TABLES = ["players", "races", "purchases", "item_catalog"]
 REALTY_TABLES = ["flats", "adverts", "cities", "place_types"]
 
 
-def run_suite(spark: SparkSession, tables_dir: str, out_dir: str, reports: dict, tables: list[str]) -> DataFrame:
-    """Write every report under ``out_dir`` and return the summary of what was written."""
+def run_suite(spark: SparkSession, tables_dir: str, out_dir: str, reports: dict, tables: list[str],
+              shared: Callable[[dict], dict] | None = None) -> DataFrame:
+    """Write every report under ``out_dir`` and return the summary of what was written.
+
+    ``shared`` adds inputs derived once from the tables for all reports.
+    """
     loaded = {name: read_table(spark, tables_dir, name) for name in tables}
+    if shared is not None:
+        loaded.update(shared(loaded))
     out_dir = out_dir.rstrip("/")
     for name, build in reports.items():
         build(loaded).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
@@ -64,5 +73,11 @@ def game_report_suite(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     return run_suite(spark, tables_dir, out_dir, GAME_REPORTS, GAME_TABLES)
 
 
+def _shared_fences(tables: dict) -> dict:
+    # One row, written to the shared checkpoint folder: every report's trim
+    # reads it instead of recomputing the exact percentiles over the flats.
+    return {"fences": reliable_checkpoint(realty.listing_fences(tables["flats"]))}
+
+
 def realty_report_suite(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    return run_suite(spark, tables_dir, out_dir, REALTY_REPORTS, REALTY_TABLES)
+    return run_suite(spark, tables_dir, out_dir, REALTY_REPORTS, REALTY_TABLES, _shared_fences)
