@@ -158,13 +158,15 @@ def item_popularity(item_catalog: DataFrame, purchases: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------- races
 
-def race_funnel(players: DataFrame, purchases: DataFrame) -> DataFrame:
+def race_funnel(players: DataFrame, purchases: DataFrame, per_player: DataFrame | None = None) -> DataFrame:
     """Per race id: players, buyers, paying buyers, sales and spend.
 
-    Sales are summed per player first, then the players table is left-joined
-    to them once (one row per player on both sides).
+    Sales are summed per player first (``per_player_sales``, unless given),
+    then the players table is left-joined to them once (one row per player on
+    both sides).
     """
-    per_player = per_player_sales(purchases)
+    if per_player is None:
+        per_player = per_player_sales(purchases)
     joined = players.select("id", "payer", "race_id").join(per_player, "id", "left")
     is_buyer = F.col("purchases").isNotNull()
     return joined.groupBy("race_id").agg(
@@ -186,9 +188,10 @@ def _funnel_ratios() -> list:
     ]
 
 
-def race_activity(players: DataFrame, purchases: DataFrame, races: DataFrame) -> DataFrame:
+def race_activity(players: DataFrame, purchases: DataFrame, races: DataFrame,
+                  per_player: DataFrame | None = None) -> DataFrame:
     """Player -> buyer -> paying-buyer funnel per race; races without a paying buyer drop out."""
-    funnel = race_funnel(players, purchases).where(F.col("count_payer_buyers") > 0)
+    funnel = race_funnel(players, purchases, per_player).where(F.col("count_payer_buyers") > 0)
     return funnel.join(races, "race_id", "inner").select(
         "race_id", "race", "count_total_id", "count_users_buy_item", *_funnel_ratios()
     )

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from marketlens.plans import game, realty
 from marketlens.sources import read_table, reliable_checkpoint
 
+# Two game reports share the per-player sales totals, computed once per run (see ``game_report_suite``).
 GAME_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "payer_share": lambda t: game.payer_share(t["players"]),
     "payer_share_by_race": lambda t: game.payer_share_by_race(t["players"], t["races"]),
     "purchase_stats": lambda t: game.purchase_stats(t["purchases"]),
     "zero_purchases": lambda t: game.zero_purchases(t["purchases"]),
-    "payer_activity": lambda t: game.payer_activity(t["players"], t["purchases"]),
+    "payer_activity": lambda t: game.payer_activity_of_totals(t["players"], t["per_player"]),
     "item_popularity": lambda t: game.item_popularity(t["item_catalog"], t["purchases"]),
-    "race_activity": lambda t: game.race_activity(t["players"], t["purchases"], t["races"]),
+    "race_activity": lambda t: game.race_activity(t["players"], t["purchases"], t["races"], t["per_player"]),
     "purchase_frequency": lambda t: game.purchase_frequency(t["purchases"], t["players"]),
 }
 
@@ -69,8 +70,13 @@ def run_suite(spark: SparkSession, tables_dir: str, out_dir: str, reports: dict,
     return reduce(DataFrame.unionByName, summaries)
 
 
+def _shared_player_totals(tables: dict) -> dict:
+    # One row per buyer, far fewer than the log's rows, written once for the payer and race reports.
+    return {"per_player": reliable_checkpoint(game.per_player_sales(tables["purchases"]))}
+
+
 def game_report_suite(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    return run_suite(spark, tables_dir, out_dir, GAME_REPORTS, GAME_TABLES)
+    return run_suite(spark, tables_dir, out_dir, GAME_REPORTS, GAME_TABLES, _shared_player_totals)
 
 
 def _shared_fences(tables: dict) -> dict:
