@@ -24,12 +24,12 @@ OBLAST = "Ленинградская область"
 # The settlement kind "town".
 TOWN = "город"
 
-# Days on market, closed ranges -> period label: up to a month, 1-3 months, 3-6 months, 6 months and more.
+# Days on market -> period label: up to a month, 1-3 months, 3-6 months (closed ranges), and above 180 days.
 PERIOD_BANDS = (
     (1, 30, "до месяца"),
     (31, 90, "от 1 до 3 месяцев"),
     (91, 180, "от 3 до 6 месяцев"),
-    (181, None, "от 6 месяцев и более"),
+    (180, None, "от 6 месяцев и более"),
 )
 
 # Fallback period label for a settlement whose mean lies in no band: "on sale".
@@ -56,7 +56,7 @@ def label_values(col, mapping: Mapping, default=None) -> Column:
 
 
 def range_bucket(col, ranges: Sequence[tuple], default=None) -> Column:
-    """Label a number by closed ranges ``(lo, hi, label)``; ``hi`` None means no upper bound.
+    """Label a number by ranges ``(lo, hi, label)``: closed ``[lo, hi]``, or strictly above ``lo`` when ``hi`` is None.
 
     Values in no range (gaps between ranges, NULL) get ``default``.  The first
     matching range wins.
@@ -64,7 +64,7 @@ def range_bucket(col, ranges: Sequence[tuple], default=None) -> Column:
     c = _col(col)
     expr = None
     for lo, hi, label in ranges:
-        cond = c >= F.lit(lo) if hi is None else c.between(F.lit(lo), F.lit(hi))
+        cond = c > F.lit(lo) if hi is None else c.between(F.lit(lo), F.lit(hi))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))
 
