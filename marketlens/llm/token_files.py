@@ -181,5 +181,6 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.int64()) for x in zip(*rows)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    files = placed.select("file", "_before").repartition("file")
+    # A task per file: the rows here are tiny, their files are not.
+    files = placed.select("file", "_before").repartition(max(1, manifest.count()), "file")
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

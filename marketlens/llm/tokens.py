@@ -29,7 +29,7 @@ class WordTokenizer:
     generations, so that frequent ones survive.
     """
 
-    def __init__(self, path: str, white_space: str, remembered: int = 400_000):
+    def __init__(self, path: str, white_space: str, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

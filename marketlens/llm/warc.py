@@ -175,4 +175,5 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                     yield table(rows)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return manifest.select("file").repartition("file").mapInArrow(read, schema)
+    # A task per file: the rows here are tiny, their files are not.
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(read, schema)
