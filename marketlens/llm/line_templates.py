@@ -28,7 +28,6 @@ from marketlens.llm.joins import join_spread
 #: Leading tokens that lead to a leaf, and fields of the rest of a line.
 DEPTH = 2
 FIELDS = 4
-_BLANKS = " \t\x0b\f\r"
 #: A token that has a digit, read once from its start.
 _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
@@ -53,8 +52,13 @@ def _templates(tokens: str, size: Column) -> Column:
 def parse_lines(docs: DataFrame) -> DataFrame:
     """(row, line_no, n_tokens, templates) of every line of ``docs`` (doc_id, text) that has a token."""
     lines = docs.select(_row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
-    masked = F.regexp_replace(F.btrim("_line", F.lit(_BLANKS)), _WITH_DIGIT, "<*>")
-    tokens = lines.select("row", "line_no", F.split(masked, r"[\x20\x09-\x0D]+").alias("_tokens")).where("_tokens[0] != ''")
+    # Few lines have a digit or other white space than single spaces; only those take the slow expressions.
+    masked = F.when(F.col("_line").rlike("[0-9]"), F.regexp_replace("_line", _WITH_DIGIT, "<*>")).otherwise(F.col("_line"))
+    odd = F.col("_line").rlike(r"^\x20|[\x20\x09-\x0D]$|\x20\x20|[\x09-\x0D]")
+    plain = F.when(odd, F.btrim(F.regexp_replace("_line", r"[\x20\x09-\x0D]+", " "))).otherwise(F.col("_line"))
+    lines = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))
+    worded = lines.select("row", "line_no", masked.alias("_line")).select("row", "line_no", plain.alias("_line"))
+    tokens = worded.select("row", "line_no", F.split("_line", " ").alias("_tokens"))
     return tokens.select("row", "line_no", F.size("_tokens").alias("n_tokens"), _templates("_tokens", F.size("_tokens")).alias("templates"))
 
 
@@ -78,7 +82,7 @@ def drop_recurring_lines(docs: DataFrame, folder: str, documents: int = 3, most:
     """``docs`` with recurring lines taken out of ``text``, and ``n_dropped_lines``."""
     found = commit_table(find_recurring_lines(docs, folder, documents, most), f"{folder}/dropped")
     found = found.select(F.col("row").alias("_row"), F.col("lines").alias("_drop"))
-    joined = docs.withColumn("_row", _row_key()).join(found, "_row", "left").withColumn("_lines", F.split("text", "\n"))
+    joined = docs.withColumn("_row", _row_key()).join(found.hint("merge"), "_row", "left").withColumn("_lines", F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_dropped_lines")]
