@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,14 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         before, turn = now, turn + 1
     ends = edges.select("node", F.col("other").alias("component"))
     return ends.union(edges.select(F.col("other"), F.col("other")).distinct())
+
+
+def spanning_links(hits: np.ndarray, ids: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what a table of hits (ids x others) connects: about one per row and column, not one per hit."""
+    links, root = set(), np.arange(len(others))
+    for row in np.flatnonzero(hits.any(1)):
+        shared = np.unique(root[hits[row]])
+        links.update((int(ids[row]), int(others[x])) for x in shared)
+        if len(shared) > 1:
+            root[np.isin(root, shared)] = shared[0]
+    return sorted(links)

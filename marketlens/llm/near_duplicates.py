@@ -10,9 +10,10 @@ processes; and since points come in order of time, a process ends once it is
 past the latest slot of the document, mostly after one point.
 
 Documents that agree in a whole band of slots are candidates.  Candidates are
-compared by their exact multiset overlap: first with the smallest document of
-each band, which settles tight groups of any size with one comparison a member,
-then those left in another component with all of their band.
+compared by their exact multiset overlap: first with the one document of each
+band that meets most others, which settles tight groups of any size with one
+comparison a member; those it leaves apart are then compared with all of their
+band, block by block.
 
 Nulls and odd input: texts without words are duplicates of nothing; a text of
 fewer than five words is one shingle; rows with a null id
@@ -26,17 +27,20 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.components import connected_components
+from marketlens.llm.components import connected_components, spanning_links
 from marketlens.llm.files import commit_table
 from marketlens.llm.joins import join_spread
 from marketlens.llm.word_hashes import hash_words, joined_bytes, mixed
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5
+#: Documents per side of a block.
+BLOCK_ROWS = 512
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_RULE = r"[^\x20\x09-\x0D]+"
 
@@ -166,6 +170,63 @@ def _linked(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long")
 
 
+def _units(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(document number, hash) of every shingle occurrence: the second of a shingle is another unit than the first."""
+    doc, shingle, count = shingle_counts(texts)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(doc, count), mixed(np.repeat(shingle, count) + nth.astype(np.uint64) * _GOLDEN)
+
+
+def overlap_table(some: list[str], others: list[str], columns: int = 8192) -> np.ndarray:
+    """Weighted Jaccard similarity of each of ``some`` with each of ``others``, by products of 0/1 tables."""
+    (a, x), (b, y) = _units(some), _units(others)
+    sizes = np.bincount(a, minlength=len(some))[:, None] + np.bincount(b, minlength=len(others))[None, :]
+    common, both = np.intersect1d(x, y), np.zeros(sizes.shape)
+    for start in range(0, len(common), columns):
+        part = common[start:start + columns]
+        tables = []
+        for doc, unit, n in ((a, x, len(some)), (b, y, len(others))):
+            at = np.minimum(np.searchsorted(part, unit), len(part) - 1)
+            found = part[at] == unit
+            table = np.zeros((n, len(part)), np.float32)
+            table[doc[found], at[found]] = 1
+            tables.append(table)
+        both += tables[0] @ tables[1].T
+    return both / np.maximum(sizes - both, 1)
+
+
+def _links_in_bands(ranked: DataFrame, of: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links of members that are apart from their band's first document, with all members of the band.
+
+    Both sides come in blocks, so a large band is many tasks; a block returns
+    links that span its groups, not all pairs.
+    """
+    named = ranked.where("n > 2").join(of, "doc_id", "left").select(
+        "band", "doc_id", "pivot", "n", F.coalesce("component", "doc_id").alias("component"))
+    main = of.select(F.col("doc_id").alias("pivot"), F.col("component").alias("_main"))
+    named = named.join(main, "pivot", "left").withColumn("apart", F.col("component") != F.coalesce("_main", "pivot"))
+    blocks = named.groupBy("band").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_all"),
+        F.ceil(F.count(F.when(F.col("apart"), 1)) / BLOCK_ROWS).cast("int").alias("_apart")).where("_apart > 0")
+    rows = named.join(blocks, "band").join(texts, "doc_id")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = [F.col(c).alias(c) for c in ("band", "m", "v", "doc_id", "text")]
+    members = rows.withColumn("m", own("_all")).withColumn("v", every("_apart")).select(*columns)
+    apart = rows.where("apart").withColumn("v", own("_apart")).withColumn("m", every("_all")).select(*columns)
+
+    def compare(members: pd.DataFrame, apart: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(members) and len(apart):
+            ids, others = apart["doc_id"].to_numpy(), members["doc_id"].to_numpy()
+            near = overlap_table(apart["text"].tolist(), members["text"].tolist()) >= similarity
+            links = spanning_links(near & (ids[:, None] != others[None, :]), ids, others)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    keys = ["band", "m", "v"]
+    return members.groupBy(keys).cogroup(apart.groupBy(keys)).applyInPandas(compare, "a long, b long").distinct()
+
+
 def find_near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): its class (the smallest id in it) and whether it is kept.
 
@@ -177,38 +238,25 @@ def find_near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8)
     copies = commit_table(signed.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), f"{folder}/copies")
     # Of equal texts only the first takes part; unequal texts each have their own row here.
     firsts = signed.join(copies.select("content", F.col("first").alias("doc_id")), ["content", "doc_id"], "left_semi")
-    members = firsts.dropDuplicates(["doc_id", "content"]).select("doc_id", F.explode("bands").alias("band"))
-    pivots = members.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = commit_table(members.join(pivots, "band"), f"{folder}/members")
-    pairs = members.where("doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-    tried = commit_table(pairs, f"{folder}/pairs=0")
-    links = commit_table(_linked(tried, docs, similarity), f"{folder}/linked=0")
-    groups = connected_components(links, f"{folder}/groups=0")
-    turn, many = 1, 4
-    done = members.sparkSession.createDataFrame([], "band long, doc_id long")
-    of = groups.select(F.col("node").alias("doc_id"), "component")
-    while True:
-        # In a band of two the pivot was the only one to compare with.
-        named = members.where("n > 2").join(of, "doc_id", "left")
-        named = named.join(of.withColumnsRenamed({"doc_id": "pivot", "component": "_main"}), "pivot", "left").select(
-            "band", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component"), F.coalesce("_main", "pivot").alias("_main"))
-        named = commit_table(named, f"{folder}/named={turn}")
-        apart = named.where("component != _main").join(done, ["band", "doc_id"], "left_anti")
-        ranked = apart.withColumn("_rank", F.row_number().over(Window.partitionBy("band").orderBy("doc_id")))
-        chosen = commit_table(ranked.where(F.col("_rank") <= many).select(
-            "band", F.col("doc_id").alias("b"), F.col("component").alias("_own")), f"{folder}/chosen={turn}")
-        if chosen.isEmpty():
-            break
-        pairs = named.where("doc_id != pivot").join(chosen, "band").where("component != _own").select(
-            F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-        new = commit_table(pairs.join(tried, ["a", "b"], "left_anti"), f"{folder}/pairs={turn}")
-        found = commit_table(_linked(new, docs, similarity), f"{folder}/linked={turn}")
-        tried, done = tried.union(new), done.union(chosen.select("band", F.col("b").alias("doc_id")))
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = connected_components(links, f"{folder}/groups={turn}")
-            of = groups.select(F.col("node").alias("doc_id"), "component")
-        turn, many = turn + 1, 4 * many
+    firsts = firsts.dropDuplicates(["doc_id", "content"])
+    keyed = firsts.select("doc_id", F.explode("bands").alias("band"))
+    shared = keyed.join(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    shared = commit_table(shared, f"{folder}/shared")
+    # In each band the document that meets most others over all bands comes first: the likely origin of the copies.
+    met = commit_table(shared.groupBy("doc_id").agg(F.sum("n").alias("met")), f"{folder}/met")
+    order = Window.partitionBy("band").orderBy(F.desc("met"), "doc_id")
+    ranked = shared.join(met, "doc_id").select("band", "doc_id", "n", F.row_number().over(order).alias("rank"))
+    ranked = commit_table(ranked, f"{folder}/ranked")
+    pivots = ranked.where("rank = 1").select("band", F.col("doc_id").alias("pivot"))
+    ranked = commit_table(ranked.join(pivots, "band"), f"{folder}/members")
+    texts = commit_table(docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi"), f"{folder}/texts")
+
+    pairs = ranked.where("rank > 1").select(
+        F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
+    links = commit_table(_linked(pairs, texts, similarity), f"{folder}/links=first")
+    of = connected_components(links, f"{folder}/groups=first").withColumnRenamed("node", "doc_id")
+    more = commit_table(_links_in_bands(ranked, of, texts, similarity), f"{folder}/links=band")
+    of = connected_components(links.union(more), f"{folder}/groups=all").withColumnRenamed("node", "doc_id")
     classes = copies.join(of.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "content", "first", "n", F.coalesce("component", "first").alias("class_id"))
     repeated = join_spread(signed.select("doc_id", "content"), classes.where("n > 1").select("content", "class_id"), "content", "doc_id")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.components import connected_components
+from marketlens.llm.components import connected_components, spanning_links
 from marketlens.llm.files import commit_table
 from marketlens.llm.joins import join_spread
 
@@ -89,20 +89,7 @@ def compare_block(members: pd.DataFrame, visitors: pd.DataFrame, similarity: flo
     ids, others = visitors["vec_id"].to_numpy(), members["vec_id"].to_numpy()
     hits = (a @ b.T >= similarity) & (ids[:, None] != others[None, :])
     counts = hits @ members["copies"].to_numpy()
-    # A visitor is tied to its first member, and every other member to the first visitor that has it.
-    some = np.flatnonzero(hits.any(1))
-    first = hits[some].argmax(1)
-    links = set(zip(ids[some].tolist(), others[first].tolist()))
-    reached = np.flatnonzero(hits.any(0))
-    links |= set(zip(ids[hits[:, reached].argmax(0)].tolist(), others[reached].tolist()))
-    # Ties between visitors that share members but have other firsts.
-    root = np.arange(len(others))
-    for row, at in zip(some, first):
-        shared = np.unique(root[hits[row]])
-        if len(shared) > 1:
-            links.update((int(ids[row]), int(others[x])) for x in shared)
-            root[np.isin(root, shared)] = shared[0]
-    return counts, sorted(links)
+    return counts, spanning_links(hits, ids, others)
 
 
 def find_near_vectors(table: DataFrame, folder: str, similarity: float = 0.98, sample: int = 20_000) -> DataFrame:
