@@ -53,7 +53,10 @@ def parse_lines(docs: DataFrame) -> DataFrame:
     """(row, line_no, n_tokens, templates) of every line of ``docs`` (doc_id, text) that has a token."""
     lines = docs.select(_row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
     # Few lines have a digit or other white space than single spaces; only those take the slow expressions.
-    masked = F.when(F.col("_line").rlike("[0-9]"), F.regexp_replace("_line", _WITH_DIGIT, "<*>")).otherwise(F.col("_line"))
+    # A line of mostly variable fields, such as a row of numbers, is no template and stays as it is.
+    masked = F.regexp_replace("_line", _WITH_DIGIT, "<*>")
+    constant = F.size(F.array_remove(F.split(masked, " "), "<*>")) * 2 >= F.size(F.split(masked, " "))
+    masked = F.when(F.col("_line").rlike("[0-9]") & constant, masked).otherwise(F.col("_line"))
     odd = F.col("_line").rlike(r"^\x20|[\x20\x09-\x0D]$|\x20\x20|[\x09-\x0D]")
     plain = F.when(odd, F.btrim(F.regexp_replace("_line", r"[\x20\x09-\x0D]+", " "))).otherwise(F.col("_line"))
     lines = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))

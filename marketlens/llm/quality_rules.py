@@ -48,24 +48,25 @@ RULES = (
 )
 
 
-def _share(part: Column | str, whole: Column | str) -> Column:
-    return F.try_divide(F.col(part) if isinstance(part, str) else part, F.col(whole) if isinstance(whole, str) else whole)
-
-
+#: Each measure is a count per another count.
 MEASURES = {
-    "mean_word_length": _share("word_chars", "n_words"),
-    "symbols_per_word": _share("n_symbols", "n_words"),
-    "exclamations_per_word": _share("n_exclamations", "n_words"),
-    "stop_word_share": _share("n_stop_words", "n_words"),
-    "repeated_line_share": _share("n_dup_lines", "n_lines"),
+    "mean_word_length": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "exclamations_per_word": ("n_exclamations", "n_words"),
+    "stop_word_share": ("n_stop_words", "n_words"),
+    "repeated_line_share": ("n_dup_lines", "n_lines"),
 }
 
 
+def measure(name: str) -> Column:
+    return F.try_divide(*MEASURES[name])
+
+
 def compile_rules(rules: Sequence[Rule]) -> Column:
     """True if no rule fails."""
     passed = F.lit(True)
     for rule in rules:
-        ratio = MEASURES[rule.measure]
+        ratio = measure(rule.measure)
         inside = F.lit(True)
         if rule.least is not None:
             inside &= ratio >= rule.least
@@ -122,4 +123,4 @@ def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     return measure_documents(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & compile_rules(rules)).alias("kept"),
-        *(MEASURES[r.measure].alias(r.measure) for r in rules))
+        *(measure(r.measure).alias(r.measure) for r in rules))
