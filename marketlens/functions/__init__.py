@@ -17,10 +17,8 @@ from marketlens.functions.labels import (
 )
 from marketlens.functions.numeric import (
     round_ratio,
-    exact_ratio,
     safe_ratio,
     round_even,
-    round_half_away,
 )
 from marketlens.functions.dates import valid_day, month_start, removal_day
 
@@ -39,10 +37,8 @@ __all__ = [
     "SELLERS_TAG",
     "BUYERS_TAG",
     "round_ratio",
-    "exact_ratio",
     "safe_ratio",
     "round_even",
-    "round_half_away",
     "valid_day",
     "month_start",
     "removal_day",

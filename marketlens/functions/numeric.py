@@ -41,25 +41,6 @@ def round_ratio(num, den, scale: int = 2) -> Column:
     return F.when(d != 0, signed.cast("double") / F.lit(float(10**scale)))
 
 
-def exact_ratio(num, den) -> Column:
-    """Unrounded ``num / den`` for decimal or integer inputs, computed in decimal then cast to double.
-
-    The decimal quotient keeps 16 fractional digits, so the double is within
-    about 1e-16 of the true quotient: the nearest double for quotients of 1 and
-    more, a few ulps off for small ones.  NULL when the denominator is zero or
-    NULL.
-    """
-    n = _col(num).cast(_WORK_TYPE)
-    # A narrow denominator type keeps 16 fractional digits in the quotient.
-    d = _col(den).cast("decimal(24,2)")
-    return F.when(d != 0, (n / d).cast("double"))
-
-
-def round_half_away(value, scale: int = 2) -> Column:
-    """A decimal value rounded to ``scale`` places, halves away from zero, as double."""
-    return F.round(_col(value), scale).cast("double")
-
-
 def safe_ratio(num, den) -> Column:
     """Unrounded ``num / den`` in double; NULL when the denominator is zero or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

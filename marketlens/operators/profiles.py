@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import exact_ratio, round_even, round_ratio
+from marketlens.functions.numeric import round_even, round_ratio, safe_ratio
 from marketlens.operators.aggregates import attach_row
 from marketlens.operators.quantiles import exact_percentiles
 
@@ -45,7 +45,7 @@ def numeric_profile(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFram
         joined = attach_row(stats, med.agg(F.max(middle).alias("median")))
     return joined.select(
         *by, "rows", "known", "sum", "max", "min",
-        exact_ratio("sum", "known").alias("mean"), "median", "stddev",
+        safe_ratio("sum", "known").alias("mean"), "median", "stddev",
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import exact_ratio, month_start, round_ratio, safe_ratio, valid_day
+from marketlens.functions import month_start, round_ratio, safe_ratio, valid_day
 from marketlens.operators import (
     entity_cadence,
     equal_count_tiers,
@@ -61,7 +61,7 @@ def daily_buyer_activity(purchases: DataFrame) -> DataFrame:
     return agg.select(
         "day", "buyers", "purchases", "spend",
         safe_ratio("purchases", "buyers").alias("purchases_per_buyer"),
-        exact_ratio("spend", "buyers").alias("spend_per_buyer"),
+        safe_ratio("spend", "buyers").alias("spend_per_buyer"),
     )
 
 
@@ -129,8 +129,8 @@ def spend_concentration(purchases: DataFrame, bands: int = 100) -> DataFrame:
     total = F.sum("spend").over(Window.partitionBy())
     return per_band.select(
         "band", "buyers", F.col("spend").cast("decimal(22,2)"),
-        exact_ratio(F.col("spend"), total).alias("spend_share"),
-        exact_ratio(F.sum("spend").over(w), total).alias("cumulative_share"),
+        safe_ratio(F.col("spend"), total).alias("spend_share"),
+        safe_ratio(F.sum("spend").over(w), total).alias("cumulative_share"),
     )
 
 
@@ -146,7 +146,7 @@ def item_revenue_share(purchases: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.col("spend").desc(), F.col("item_code").asc_nulls_last()))
     return per_item.select(
         "item_code", "purchases", F.col("spend").cast("decimal(22,2)"),
-        exact_ratio(F.col("spend"), total).alias("spend_share"),
+        safe_ratio(F.col("spend"), total).alias("spend_share"),
         rank.alias("spend_rank"),
     )
 
@@ -181,7 +181,7 @@ def micro_purchases(purchases: DataFrame, micro_limit: float = 1.00) -> DataFram
         "micro_purchases", "positive_purchases",
         safe_ratio("micro_purchases", "positive_purchases").alias("micro_share"),
         F.col("micro_spend").cast("decimal(22,2)"),
-        exact_ratio("micro_spend", "_spend").alias("spend_share"),
+        safe_ratio(F.coalesce("micro_spend", F.when(F.col("positive_purchases") > 0, 0)), "_spend").alias("spend_share"),
     )
 
 

@@ -9,12 +9,14 @@ the raw input is never scanned twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import valid_day, removal_day
+from marketlens.sources.schemas import SCHEMAS
 
 CLEAN = "clean"
 STATUS = "status"
@@ -85,20 +87,34 @@ def quarantined_purchases(purchases: DataFrame) -> DataFrame:
 def write_purchases(purchases: DataFrame, out_dir: str) -> IngestReport:
     """Write clean purchases and the quarantine in one pass; see ``read_clean_purchases``."""
     tag_purchases(purchases).write.mode("errorifexists").partitionBy(STATUS).parquet(out_dir)
-    return _report(purchases.sparkSession, out_dir)
+    return _report(_read_purchases(purchases.sparkSession, out_dir), out_dir)
+
+
+def _read_tagged(spark: SparkSession, out_dir: str, tag: Callable[..., DataFrame], *tables: str) -> DataFrame:
+    """A written table with the schema its tagging gives, so an ingest of no rows reads back too."""
+    empty = [spark.createDataFrame([], SCHEMAS[name]) for name in tables]
+    return spark.read.schema(tag(*empty).schema).parquet(out_dir)
+
+
+def _read_purchases(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _read_tagged(spark, out_dir, tag_purchases, "purchases")
+
+
+def _read_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _read_tagged(spark, out_dir, tag_listings, "adverts", "flats", "cities", "place_types")
 
 
 def read_clean_purchases(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col(STATUS) == CLEAN).select(*PURCHASE_COLUMNS)
+    return _read_purchases(spark, out_dir).where(F.col(STATUS) == CLEAN).select(*PURCHASE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col(STATUS) != CLEAN).withColumnRenamed(STATUS, "reason")
+    return _read_purchases(spark, out_dir).where(F.col(STATUS) != CLEAN).withColumnRenamed(STATUS, "reason")
 
 
-def _report(spark: SparkSession, out_dir: str) -> IngestReport:
+def _report(tagged: DataFrame, out_dir: str) -> IngestReport:
     # One row per status value, a handful at most.
-    rows = spark.read.parquet(out_dir).groupBy(STATUS).count().collect()
+    rows = tagged.groupBy(STATUS).count().collect()
     kept = sum(r["count"] for r in rows if r[STATUS] == CLEAN)
     aside = sum(r["count"] for r in rows if r[STATUS] != CLEAN)
     return IngestReport(out_dir, kept + aside, kept, aside)
@@ -169,8 +185,8 @@ def listings(adverts: DataFrame, flats: DataFrame, cities: DataFrame, place_type
 def write_listings(adverts, flats, cities, place_types, out_dir: str) -> IngestReport:
     """Write listings, quarantined listings and flats without a listing in one pass."""
     tag_listings(adverts, flats, cities, place_types).write.mode("errorifexists").partitionBy(STATUS).parquet(out_dir)
-    return _report(adverts.sparkSession, out_dir)
+    return _report(_read_listings(adverts.sparkSession, out_dir), out_dir)
 
 
 def read_clean_listings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col(STATUS) == CLEAN).select(*LISTING_COLUMNS)
+    return _read_listings(spark, out_dir).where(F.col(STATUS) == CLEAN).select(*LISTING_COLUMNS)

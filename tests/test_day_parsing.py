@@ -50,3 +50,9 @@ def test_fixed_cases(spark):
     got = [r[0] for r in df.select(valid_day("date")).collect()]
     assert got == [_day(t) for t in cases]
     assert got[0] == datetime.date(2024, 2, 29) and got[1] is None
+
+
+def test_only_the_exact_text_names_a_day(spark):
+    rows = [("2024-01-01\n",), ("0000-01-01",), ("2024-01-01",)]
+    days = [r[0] for r in spark.createDataFrame(rows, "t string").select(valid_day("t")).collect()]
+    assert days == [None, None, datetime.date(2024, 1, 1)]

@@ -41,3 +41,13 @@ def test_listing_ingest_sets_orphans_aside(spark, data_dir):
     by_status = {r[ingest.STATUS]: r["count"] for r in tagged}
     assert by_status.get("listing without flat", 0) == adverts_only
     assert by_status.get("flat without listing", 0) == flats_only
+
+
+def test_ingest_of_no_rows_reads_back_empty(spark, data_dir):
+    tables, out = os.path.join(data_dir, "odd"), tempfile.mkdtemp(prefix="ingest-")
+    report = ingest.write_purchases(read_table(spark, tables, "purchases").limit(0), f"{out}/purchases")
+    assert (report.read, report.kept, report.set_aside) == (0, 0, 0)
+    assert ingest.read_clean_purchases(spark, f"{out}/purchases").count() == 0
+    names = ["adverts", "flats", "cities", "place_types"]
+    ingest.write_listings(*[read_table(spark, tables, n).limit(0) for n in names], f"{out}/listings")
+    assert ingest.read_clean_listings(spark, f"{out}/listings").count() == 0

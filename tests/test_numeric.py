@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketlens.functions import exact_ratio, round_ratio
+from marketlens.functions import round_ratio, safe_ratio
 
 money = st.decimals(min_value=Decimal("-99999999.99"), max_value=Decimal("99999999.99"), places=2,
                     allow_nan=False, allow_infinity=False)
@@ -37,9 +37,9 @@ def test_exact_halves_round_away_from_zero(spark):
 
 @settings(max_examples=20, deadline=None)
 @given(pairs=st.lists(st.tuples(money, counts.filter(lambda b: b != 0)), min_size=1, max_size=30))
-def test_exact_ratio_is_within_its_fixed_point_error(spark, pairs):
+def test_unrounded_ratio_is_the_quotient_however_small(spark, pairs):
     df = spark.createDataFrame([(a, b) for a, b in pairs], "a decimal(12,2), b long")
-    got = [r[0] for r in df.select(exact_ratio("a", "b")).collect()]
+    got = [r[0] for r in df.select(safe_ratio("a", "b")).collect()]
     want = [float(Decimal(a) / Decimal(b)) for a, b in pairs]
     for g, w in zip(got, want):
-        assert abs(g - w) <= max(abs(w) * 1e-15, 1e-16)
+        assert abs(g - w) <= abs(w) * 1e-15
