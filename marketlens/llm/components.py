@@ -14,18 +14,25 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one link, and that to a node without any: its component's smallest."""
+    uses = edges.select("node", F.lit(1).alias("links"), F.lit(0).alias("root")).union(
+        edges.select("other", F.lit(0), F.lit(1)))
+    return uses.groupBy("node").agg(F.sum("links").alias("links"), F.max("root").alias("root")).where("links + root > 1").isEmpty()
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: each node hands its smallest
+    Alternates two steps until each node is linked to its root alone: each node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones.  The number
     of rounds grows with the logarithm of the longest chain.  Only nodes'
     smallest neighbours are joined back, so a hub's links stay spread over
     tasks by Spark's handling of skewed joins.
     """
     larger = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    edges, before, turn = commit_table(larger.where("node != other").distinct(), f"{folder}/links"), None, 0
-    while True:
+    edges, turn = commit_table(larger.where("node != other").distinct(), f"{folder}/links"), 0
+    while not _settled(edges):
         both = edges.union(edges.select("other", "node"))
         edges = both.join(_smallest_neighbour(both), "node").where("other > node").select(
             F.col("other").alias("node"), F.col("root").alias("other"))
@@ -34,10 +41,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         edges = edges.join(roots, "node").select(F.col("other").alias("node"), F.col("root").alias("other")).union(
             roots.select("node", F.col("root").alias("other")))
         edges = commit_table(edges.where("node != other").distinct(), f"{folder}/turn={turn}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before, turn = now, turn + 1
+        turn += 1
     ends = edges.select("node", F.col("other").alias("component"))
     return ends.union(edges.select(F.col("other"), F.col("other")).distinct())
 

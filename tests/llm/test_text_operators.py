@@ -29,11 +29,11 @@ def _words(n, seed):
     ("jo [at] example (dot) org", "email", "jo [at] example (dot) org"),
     ("host one nine two dot one six eight dot one dot seven up", "ip", "one nine two dot one six eight dot one dot seven"),
     ("call plus four nine five five five zero one two three four", "phone", "plus four nine five five five zero one two three four"),
-    ("card ４４１７ 7442 8035 1545 ok", "card", "４４１７ 7442 8035 1545"),
+    ("card ４１１１ 1111 1111 1111 ok", "card", "４１１１ 1111 1111 1111"),
 ])
 def test_disguised_spans_map_back_to_the_source(text, kind, found):
     spans = pii.find_disguised(text, pii.find_plain(text))
-    assert found in [text[a:b] for a, b in spans[kind]] or kind == "card" and not spans["card"]
+    assert [text[a:b] for a, b in spans[kind]] == [found]
 
 
 def test_plain_spans_stay_and_prose_has_none(spark):
