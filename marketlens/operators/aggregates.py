@@ -100,10 +100,8 @@ def item_penetration(events: DataFrame, item: str, entity: str) -> DataFrame:
     """
     pairs = events.groupBy(item, entity).agg(F.count(F.lit(1)).alias("_n"))
     per_item = pairs.groupBy(item).agg(F.sum("_n").alias("events"), F.count(F.lit(1)).alias("entities"))
-    totals = attach_row(
-        per_item.agg(F.sum("events").alias("_all_events")),
-        pairs.select(entity).distinct().agg(F.count(F.lit(1)).alias("_all_entities")),
-    )
+    per_entity = pairs.groupBy(entity).agg(F.sum("_n").alias("_n"))
+    totals = per_entity.agg(F.sum("_n").alias("_all_events"), F.count(F.lit(1)).alias("_all_entities"))
     return attach_row(per_item, totals).select(
         item, "events", "entities",
         F.try_divide(F.col("events").cast("double"), F.col("_all_events").cast("double")).alias("event_share"),

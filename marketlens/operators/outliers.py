@@ -36,8 +36,8 @@ def trim_outliers(df: DataFrame, fences: DataFrame, rules: Mapping[str, tuple])
 
     ``fences`` is a one-row table; ``rules`` maps a column to
     ``(lower fence column or None, upper fence column or None, keep_null)``.
-    The one-row table is attached as a scalar subquery, so trimming is a
-    filter with no join and no shuffle.
+    The one-row table is broadcast to every task, so trimming moves no row of
+    ``df``.
     """
     resolved = {
         col: (F.col(lo) if lo else None, F.col(hi) if hi else None, keep)

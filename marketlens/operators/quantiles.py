@@ -4,36 +4,28 @@ Spark's exact ``percentile`` aggregate keeps a map of every distinct value of a
 group in one buffer and merges a global percentile in one task.  That suits
 small domains (room counts, day counts) but not values whose distinct count
 grows with the data (prices per square metre, areas, amounts over a whole
-log).  ``exact_percentiles`` finds the exact value at a rank in two scans,
-neither of which gathers a group in one place:
-
-1. one aggregate per group: the row count ``n`` and approximate quantiles just
-   below and above every requested level (a mergeable sketch whose rank error
-   is at most ``n / accuracy``);
-2. one aggregate per (group, level): rows below the bracket collapse into one
-   count, rows above into another, and rows inside keep their value.  A window
-   over that small table (a few rows per ten thousand, plus two) gives every
-   bracketed value its exact rank range, and the value covering the target
-   rank is picked.
-
-The bracket is four times wider than the sketch's error bound, which is at
-least a dozen ranks once a group has ``4 * accuracy`` values.  Smaller groups
-skip the bracket and rank all their values, at most ``4 * accuracy`` per
-window.  Should a target rank still fall outside a bracket, the query fails
-instead of returning a wrong value.
+log).  ``exact_percentiles`` never gathers a group, whatever its size:
+
+1. rows are counted per (group, value), so a group or value that holds a third
+   of the rows is collapsed by each task before anything is shuffled;
+2. the counts are range-sorted by group and value, which spreads a large group
+   over many sort partitions, and checkpointed, because the sampled ranges are
+   not repeatable;
+3. the counts summed per (group, sort partition), a small table, tell which
+   partition holds each wanted rank and where that partition starts;
+4. a running sum inside just those partitions finds the value at the rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.aggregates import attach_row
-
-DEFAULT_ACCURACY = 10000
+from marketlens.sources.storage import reliable_checkpoint
 
 
 def exact_percentiles(
@@ -42,7 +34,6 @@ def exact_percentiles(
     levels: Mapping[str, float],
     by: Sequence[str] = (),
     kind: str = "disc",
-    accuracy: int = DEFAULT_ACCURACY,
     keep_bounds: bool = False,
 ) -> DataFrame:
     """One row per group of ``by`` with one column per entry of ``levels``.
@@ -61,118 +52,82 @@ def exact_percentiles(
     if kind not in ("disc", "cont"):
         raise ValueError("kind must be 'disc' or 'cont'")
     by = list(by)
-    names = list(levels)
-    ps = [float(levels[n]) for n in names]
-    k = len(names)
-    base = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-
-    # Scan 1: counts and sketch brackets.
-    delta = 4.0 / accuracy
-    bracket_levels = [max(0.0, p - delta) for p in ps] + [min(1.0, p + delta) for p in ps]
-    stats = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", bracket_levels, accuracy).alias("_q"),
-    )
-    n = F.col("_n")
-    per_level = []
-    for i, p in enumerate(ps):
-        # Ranks and positions in exact decimal arithmetic: 0.99 * n must not
-        # step over an integer through binary rounding.
-        exact_p = F.lit(Decimal(repr(p)))
-        if kind == "disc":
-            rank = F.greatest(F.ceil(exact_p * n), F.lit(1)).cast("long")
-            first, last, frac = rank, rank, F.lit(0.0)
-        else:
-            pos = exact_p * (n - 1)
-            first, last = F.floor(pos).cast("long") + 1, F.ceil(pos).cast("long") + 1
-            frac = (pos - F.floor(pos)).cast("double")
-        per_level.append(F.struct(
-            F.lit(i).alias("_lvl"),
-            (n < F.lit(4 * accuracy)).alias("_all"),
-            F.col("_q")[i].alias("_lo"),
-            F.col("_q")[k + i].alias("_hi"),
-            first.alias("_ka"),
-            last.alias("_kb"),
-            frac.alias("_fr"),
-        ))
-    plan = stats.select(*by, F.array(*per_level).alias("_levels"))
-
-    # Scan 2: below / inside / above each bracket, counted by value inside.
-    rows = _attach(base, plan, by)
-    exploded = rows.select(*by, "_v", F.explode("_levels").alias("_L")).select(
-        *by, "_v", "_L._lvl", "_L._all", "_L._lo", "_L._hi"
+    counts = (
+        df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+        .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
     )
-    side = (
-        F.when(F.col("_all"), 0)
-        .when(F.col("_v") < F.col("_lo"), -1)
-        .when(F.col("_v") > F.col("_hi"), 1)
-        .otherwise(0)
+    ordered = reliable_checkpoint(counts.orderBy(*by, "_v").withColumn("_part", F.spark_partition_id()))
+
+    # A group's rows per sort partition: about one row per group and one per partition.
+    sizes = ordered.groupBy(*by, "_part").agg(F.sum("_c").alias("_size"))
+    group = Window.partitionBy(*by)
+    placed = sizes.select(
+        *by, "_part",
+        F.sum("_size").over(group).alias("_n"),
+        F.sum("_size").over(group.orderBy("_part")).alias("_end"),
+        (F.sum("_size").over(group.orderBy("_part")) - F.col("_size")).alias("_start"),
     )
-    counted = exploded.groupBy(
-        *by, "_lvl", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_val")
-    ).agg(F.count(F.lit(1)).alias("_c"))
-    w = (Window.partitionBy(*by, "_lvl").orderBy("_side", "_val")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w))
-
-    targets = plan.select(*by, F.explode("_levels").alias("_L")).select(*by, "_L._lvl", "_L._ka", "_L._kb", "_L._fr")
-    hits = _join_groups(ranked, targets, [*by, "_lvl"])
-    lo_rank = F.col("_cum") - F.col("_c") + 1
-    covers_a = (lo_rank <= F.col("_ka")) & (F.col("_ka") <= F.col("_cum"))
-    covers_b = (lo_rank <= F.col("_kb")) & (F.col("_kb") <= F.col("_cum"))
-    picked = hits.groupBy(*by, "_lvl").agg(
-        F.min(F.when(covers_a, F.col("_val"))).alias("_a"),
-        F.min(F.when(covers_b, F.col("_val"))).alias("_b"),
-        F.max((covers_a | covers_b) & (F.col("_side") != 0)).alias("_miss"),
-        F.max("_fr").alias("_fr"),
+    wanted = F.filter(
+        F.array(*[_rank(i, p, kind) for i, p in enumerate(levels.values())]),
+        lambda r: (r["last"] > F.col("_start")) & (r["first"] <= F.col("_end")),
     )
-    # The guard is part of the values themselves, so it cannot be pruned away.
-    miss = F.coalesce(F.col("_miss"), F.lit(False))
-    error = F.raise_error(F.lit("exact_percentiles: sketch bracket missed its target rank"))
-    checked = picked.select(
-        *by, "_lvl",
-        F.when(miss, error).otherwise(F.col("_a")).alias("_a"),
-        F.when(miss, error).otherwise(F.col("_b")).alias("_b"),
-        "_fr",
+    holding = placed.select(*by, "_part", "_start", wanted.alias("_ranks")).where(F.size("_ranks") > 0)
+
+    inside = Window.partitionBy(*by, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = _join_groups(ordered, holding, [*by, "_part"]).withColumn("_to", F.col("_start") + F.sum("_c").over(inside))
+    above = F.col("_to") - F.col("_c")
+    hits = ranked.select(
+        *by, "_v", "_to", above.alias("_above"),
+        F.explode(F.filter("_ranks", lambda r: (r["last"] > above) & (r["first"] <= F.col("_to")))).alias("_r"),
     )
-    wide = checked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_lvl") == i, F.col("_a"))).alias(f"_a{i}") for i in range(k)],
-        *[F.max(F.when(F.col("_lvl") == i, F.col("_b"))).alias(f"_b{i}") for i in range(k)],
-        *[F.max(F.when(F.col("_lvl") == i, F.col("_fr"))).alias(f"_fr{i}") for i in range(k)],
-    )
-    cols = []
-    for i, name in enumerate(names):
-        a, b, fr = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_fr{i}")
+
+    def at(level: int, rank: str) -> Column:
+        covers = (F.col(f"_r.{rank}") > F.col("_above")) & (F.col(f"_r.{rank}") <= F.col("_to"))
+        return F.max(F.when((F.col("_r.level") == level) & covers, F.col("_v")))
+
+    picked = hits.groupBy(*by).agg(*[
+        column
+        for i, name in enumerate(levels)
+        for column in (
+            at(i, "first").alias(f"{name}_lo"),
+            at(i, "last").alias(f"{name}_hi"),
+            F.max(F.when(F.col("_r.level") == i, F.col("_r.frac"))).alias(f"{name}_frac"),
+        )
+    ])
+    columns = []
+    for name in levels:
+        lo, hi, frac = F.col(f"{name}_lo"), F.col(f"{name}_hi"), F.col(f"{name}_frac")
         if kind == "disc":
-            cols.append(a.alias(name))
-        else:
-            ad, bd = a.cast("double"), b.cast("double")
-            cols.append(F.when(fr == 0, ad).otherwise(ad + (bd - ad) * fr).alias(name))
-            if keep_bounds:
-                cols += [a.alias(f"{name}_lo"), b.alias(f"{name}_hi"), fr.alias(f"{name}_frac")]
-    return wide.select(*by, *cols)
+            columns.append(lo.alias(name))
+            continue
+        low, high = lo.cast("double"), hi.cast("double")
+        columns.append(F.when(frac == 0, low).otherwise(low + (high - low) * frac).alias(name))
+        if keep_bounds:
+            columns += [lo, hi, frac]
+    return picked.select(*by, *columns)
 
 
-def _attach(rows: DataFrame, per_group: DataFrame, by: list[str]) -> DataFrame:
-    """Attach a one-row-per-group table to every row.
+def _rank(level: int, p: float, kind: str) -> Column:
+    """The 1-based ranks a level lies between, and how far it is from the first to the last.
 
-    Without groups the table has exactly one row, attached as a scalar subquery.  With
-    groups the join is left to the planner, which broadcasts it only when its
-    measured size is under the session's broadcast threshold.
+    In exact decimal arithmetic: 0.99 * n must not step over an integer through binary rounding.
     """
-    if not by:
-        return attach_row(rows, per_group)
-    return _join_groups(rows, per_group, by)
+    n, exact_p = F.col("_n"), F.lit(Decimal(repr(float(p))))
+    if kind == "disc":
+        first = last = F.greatest(F.ceil(exact_p * n), F.lit(1)).cast("long")
+        frac = F.lit(0.0)
+    else:
+        position = exact_p * (n - 1)
+        first, last = F.floor(position).cast("long") + 1, F.ceil(position).cast("long") + 1
+        frac = (position - F.floor(position)).cast("double")
+    return F.struct(F.lit(level).alias("level"), first.alias("first"), last.alias("last"), frac.alias("frac"))
 
 
 def _join_groups(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
     """Inner join on the group columns where NULL matches NULL (a NULL key is a group too)."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in by], *[c for c in right.columns if c not in by])
-    cond = None
-    for c in by:
-        eq = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = eq if cond is None else cond & eq
-    return left.join(r, cond, "inner").drop(*[f"_r_{c}" for c in by])
+    same = reduce(Column.__and__, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in by])
+    return left.join(r, same, "inner").drop(*[f"_r_{c}" for c in by])
 
 
 def percentile_fences(df: DataFrame, fences: Mapping[str, tuple[str, float]]) -> DataFrame:

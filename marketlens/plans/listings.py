@@ -93,11 +93,15 @@ def settlement_month_postings(flats, adverts, cities) -> DataFrame:
 def days_on_market_by_settlement(flats, adverts, cities) -> DataFrame:
     """Per settlement name: listings, sold, and the 0.5 and 0.9 continuous percentiles of days on market."""
     rows = with_places(trimmed_listing_rows(flats, adverts), cities, known_city=True)
-    counts = rows.groupBy("city").agg(
-        F.count(F.lit(1)).alias("listings"), F.count("days_exposition").alias("sold")
+    # Day counts are a small domain, so Spark's own exact percentile holds few distinct values.
+    quantiles = F.percentile("days_exposition", F.array(F.lit(0.5), F.lit(0.9)))
+    agg = rows.groupBy("city").agg(
+        F.count(F.lit(1)).alias("listings"), F.count("days_exposition").alias("sold"), quantiles.alias("_days")
+    )
+    return agg.select(
+        "city", "listings", "sold",
+        F.col("_days")[0].alias("median_days"), F.col("_days")[1].alias("p90_days"),
     )
-    pct = exact_percentiles(rows, "days_exposition", {"median_days": 0.5, "p90_days": 0.9}, by=["city"], kind="cont")
-    return counts.join(pct, "city", "left").select("city", "listings", "sold", "median_days", "p90_days")
 
 
 def unit_price_quartiles_by_region(flats, adverts, cities, metro: str = METRO) -> DataFrame:
