@@ -8,7 +8,7 @@ The table lives in a folder of its own:
     the change ids batch ``n`` applied, so that a change repeated in a later
     batch is not counted twice.
 ``quarantine/batch=<n>/``
-    changes of batch ``n`` whose listing does not exist.
+    changes of batch ``n`` whose listing does not exist, each change once over all batches.
 ``commits/v=<n>/``
     one row written last, once version ``n`` and its side tables are complete.
 
@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from marketlens.sources.schemas import ADVERT_CHANGES
+
 LISTING_COLUMNS = ["id", "first_day_exposition", "days_exposition", "last_price", "changes"]
 CHANGE_COLUMNS = ["change_id", "id", "changed_at", "last_price", "days_exposition"]
 
@@ -75,6 +77,9 @@ class ListingStore:
             F.lit(None).cast("bigint").alias("_change_id"),
         )
         state.write.mode("overwrite").parquet(f"{self.root}/versions/v=0")
+        none = self.spark.createDataFrame([], ADVERT_CHANGES).select(*CHANGE_COLUMNS)
+        none.select("change_id").write.mode("overwrite").parquet(f"{self.root}/applied/batch=0")
+        none.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch=0")
         self._commit(0)
 
     def apply(self, feed: DataFrame, batch: int | None = None) -> int:
@@ -88,19 +93,19 @@ class ListingStore:
         if not below:
             raise ValueError(f"batch {batch} has no committed version before it")
         state = self.version(below[-1])
-        applied = self._applied_before(batch)
+        applied = self._changes_before("applied", batch)
+        set_aside = self._changes_before("quarantine", batch)
         merged, fresh, unknown = merge_changes(state, feed.select(*CHANGE_COLUMNS), applied)
         merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={batch}")
         fresh.select("change_id").write.mode("overwrite").parquet(f"{self.root}/applied/batch={batch}")
-        unknown.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch}")
+        unknown = unknown.dropDuplicates(["change_id"]).join(set_aside, "change_id", "left_anti")
+        unknown.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch}")
         self._commit(batch)
         return batch
 
-    def _applied_before(self, batch: int) -> DataFrame | None:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/applied")
-        except AnalysisException:
-            return None
+    def _changes_before(self, folder: str, batch: int) -> DataFrame:
+        """Ids of the changes that batches below ``batch`` wrote to ``folder``; :meth:`create` starts it as batch 0."""
+        log = self.spark.read.schema("change_id bigint, batch int").parquet(f"{self.root}/{folder}")
         return log.where(F.col("batch") < batch).select("change_id")
 
     def _commit(self, n: int) -> None:

@@ -29,15 +29,23 @@ MONEY = "decimal(22,2)"
 
 @dataclass(frozen=True)
 class AggregatingStream:
-    """A streaming report: per-batch ``partial`` and ``final`` over all partials."""
+    """A streaming report: per-batch ``partial`` and ``final`` over all partials.
+
+    After each batch the report so far is written to ``<work_dir>/result/batch=<id>``, unless ``publish`` is off.
+    """
 
     partial: Callable[[DataFrame], DataFrame]
     final: Callable[[DataFrame], DataFrame]
+    publish: bool = True
 
     def run(self, stream: DataFrame, work_dir: str, available_now: bool = True):
         """Start (or resume) the query; returns it.  Partials go to ``<work_dir>/partials``."""
+        def write_result(spark: SparkSession, batch_id: int) -> None:
+            self.result(spark, stream, work_dir).write.mode("overwrite").parquet(f"{work_dir}/result/batch={batch_id}")
+
         return start_partials(
-            stream, self.partial, f"{work_dir}/partials", f"{work_dir}/progress", available_now=available_now
+            stream, self.partial, f"{work_dir}/partials", f"{work_dir}/progress", available_now=available_now,
+            after_batch=write_result if self.publish else None,
         )
 
     def result(self, spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
@@ -121,7 +129,8 @@ def payer_activity_stream(players: DataFrame) -> AggregatingStream:
 
 def _hourly_partial(batch: DataFrame) -> DataFrame:
     day = valid_day("date")
-    return batch.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour")).agg(
+    # ``window`` cuts timestamps without a time zone as they stand; ``date_trunc`` would pass through the session's zone.
+    return batch.groupBy(F.window("received_at", "1 hour")["start"].alias("hour")).agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if(day.isNull()).alias("invalid_day"),
         F.count_if(day.isNotNull() & (F.datediff(F.to_date("received_at"), day) >= 1)).alias("late"),
@@ -216,7 +225,7 @@ def daily_spend_on_time(rows: DataFrame, lateness_days: int = 3) -> DataFrame:
     )
 
 
-CONSIDERED_ROWS = AggregatingStream(_considered_partial, lambda parts: parts)
+CONSIDERED_ROWS = AggregatingStream(_considered_partial, lambda parts: parts, publish=False)
 
 
 def run_daily_spend_on_time(spark: SparkSession, stream: DataFrame, work_dir: str, lateness_days: int = 3) -> DataFrame:

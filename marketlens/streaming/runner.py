@@ -58,11 +58,17 @@ def finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def partials_sink(partial: Callable[[DataFrame], DataFrame], out_dir: str) -> Callable[[DataFrame, int], None]:
+def partials_sink(
+    partial: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    after_batch: Callable[[SparkSession, int], None] | None = None,
+) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: overwrite this batch id's partials, so a re-run replaces them."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         partial(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
+        if after_batch:
+            after_batch(batch.sparkSession, batch_id)
 
     return sink
 
@@ -74,9 +80,12 @@ def start_partials(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
     """Start a query that writes ``partial(batch)`` to ``<out_dir>/batch=<id>`` per micro-batch."""
-    writer = stream.writeStream.foreachBatch(partials_sink(partial, out_dir)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(partials_sink(partial, out_dir, after_batch)).option(
+        "checkpointLocation", checkpoint
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
