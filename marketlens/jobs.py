@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.plans import audit, estimates, game, listings as listing_reports, players as player_reports
 from marketlens.plans import purchases as log_reports, realty, sale_speed, suites
 from marketlens.sources import ingest, new_run_dir, read_table
+from marketlens.sources.listing_history import write_listing_versions
 from marketlens.sources.listing_store import ListingStore
 from marketlens.streaming import listings as listing_stream, purchases as purchase_stream
 from marketlens.streaming.runner import finish, read_table_stream
@@ -282,62 +283,73 @@ def listings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_clean_listings(spark, out)
 
 
-def advert_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the listings as a table, upsert the whole change feed into it, return the new version."""
-    store = ListingStore(spark, new_run_dir(spark, "advert_changes_merge"))
+def advert_changes_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Upsert the change feed into the listings table in ``work_dir``, created if missing; return the new version.
+
+    Running it again with the same folder and feed leaves the listings and the quarantine as they are.
+    """
+    store = ListingStore(spark, work_dir or new_run_dir(spark, "advert_changes_merge"))
     adverts, changes = _t(spark, tables_dir, "adverts", "advert_changes")
     store.create(adverts)
     store.apply(changes)
     return store.current()
 
 
+def listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every listing's history and the changes of unknown listings; return the history."""
+    out = new_run_dir(spark, "listing_versions")
+    write_listing_versions(*_t(spark, tables_dir, "adverts", "advert_changes"), out)
+    return spark.read.parquet(f"{out}/versions")
+
+
 # ------------------------------------------------------------ streaming
+# A stream job given the ``work_dir`` of an earlier run resumes after that run's last finished batch.
 
 def _purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "purchases")
 
 
-def stream_daily_item_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_daily_item_revenue")
+def stream_daily_item_revenue(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or new_run_dir(spark, "stream_daily_item_revenue")
     return purchase_stream.DAILY_ITEM_REVENUE.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
 
 
-def stream_race_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_race_spend")
+def stream_race_spend(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or new_run_dir(spark, "stream_race_spend")
     job = purchase_stream.race_spend(*_t(spark, tables_dir, "players"))
     return job.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
 
 
-def stream_payer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_payer_activity")
+def stream_payer_activity(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or new_run_dir(spark, "stream_payer_activity")
     job = purchase_stream.payer_activity_stream(*_t(spark, tables_dir, "players"))
     return job.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
 
 
-def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_hourly_arrivals")
+def stream_hourly_arrivals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or new_run_dir(spark, "stream_hourly_arrivals")
     return purchase_stream.HOURLY_ARRIVALS.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
 
 
-def stream_daily_spend_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_daily_spend_on_time")
+def stream_daily_spend_on_time(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or new_run_dir(spark, "stream_daily_spend_on_time")
     return purchase_stream.run_daily_spend_on_time(spark, _purchase_stream(spark, tables_dir), work)
 
 
-def stream_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "stream_top_items")
+def stream_top_items(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or new_run_dir(spark, "stream_top_items")
     job = purchase_stream.top_items(*_t(spark, tables_dir, "item_catalog"))
     return job.run_to_end(spark, _purchase_stream(spark, tables_dir), work)
 
 
-def purchases_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "purchases_stream_ingest")
+def purchases_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or new_run_dir(spark, "purchases_stream_ingest")
     finish(purchase_stream.start_purchase_ingest(_purchase_stream(spark, tables_dir), f"{work}/table", f"{work}/progress"))
     return purchase_stream.ingested_purchases(spark, f"{work}/table")
 
 
-def advert_changes_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_run_dir(spark, "advert_changes_stream_merge")
+def advert_changes_stream_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    work = work_dir or new_run_dir(spark, "advert_changes_stream_merge")
     store = ListingStore(spark, f"{work}/listings")
     changes = read_table_stream(spark, tables_dir, "advert_changes")
     finish(listing_stream.start_change_merge(store, *_t(spark, tables_dir, "adverts"), changes, f"{work}/progress"))
@@ -368,5 +380,9 @@ def price_cut_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_reports.price_cut_effect(*_t(spark, tables_dir, "flats", "adverts", "advert_changes", "cities"))
 
 
+def time_to_sale_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.time_to_sale_curve(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
+
+
 def buyer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_reports.buyer_retention_by_cohort(*_t(spark, tables_dir, "purchases"))

@@ -183,31 +183,44 @@ def advert_price_history(adverts: DataFrame, advert_changes: DataFrame) -> DataF
 
 
 def price_cut_effect(flats: DataFrame, adverts: DataFrame, advert_changes: DataFrame, cities: DataFrame,
+                     start: str = "2019-07-01", cut_days: int = 30, sale_days: int = 90,
                      metro: str = METRO) -> DataFrame:
-    """Whether listings whose price was cut sell faster: per region and cut flag, volume and days on market.
-
-    Every listing with a flat counts (no trim).  A listing's price was cut when
-    its latest change (greatest ``changed_at``, then ``change_id``) asks less
-    than the published price; a listing without changes, or whose latest price
-    is not lower or unknown, was not cut.  Days on market are the latest
-    change's when the listing changed, otherwise the published ones.  The
-    change feed is reduced to one row per listing before the join.
+    """Whether a price cut makes a listing sell faster: per region and cut flag, sales after the cut period.
+
+    The cut period is the ``cut_days`` days from ``start``.  Compared are the
+    listings with a flat that were published before ``start`` and still on
+    sale when the period ended, so that every sale counted comes after the
+    cut.  A price was cut if a change in the period asks less than the
+    published price.  ``sold``: removed within ``sale_days`` days of the end
+    of the period; the day counts start at that end and cover those sales.
+    The change feed is reduced to one row per listing before the join.
     """
-    latest = latest_changes(advert_changes)
+    first = F.lit(start).cast("date")
+    end = F.date_add(first, cut_days)
+    changed_on = F.col("changed_at").cast("date")
+    per_listing = advert_changes.groupBy("id").agg(
+        F.max(F.struct("changed_at", "change_id", "days_exposition")).alias("_latest"),
+        F.min(F.when((changed_on >= first) & (changed_on < end), F.col("last_price"))).alias("_lowest"),
+    )
+    days = F.when(F.col("_latest").isNotNull(), F.col("_latest.days_exposition")).otherwise(F.col("days_exposition"))
     rows = (
-        adverts.join(flats.select("id", "city_id"), "id", "inner")
-        .join(latest, "id", "left")
+        adverts.where(F.col("first_day_exposition") < first)
+        .join(flats.select("id", "city_id"), "id", "inner")
+        .join(per_listing, "id", "left")
         .join(cities, "city_id", "left")
+        .select(
+            region_label("city", metro).alias("region"),
+            F.coalesce(F.col("_lowest") < F.col("last_price"), F.lit(False)).alias("price_cut"),
+            F.datediff(removal_day("first_day_exposition", days), end).alias("_wait"),
+        )
+        .where(F.col("_wait").isNull() | (F.col("_wait") >= 0))
     )
-    cut = F.coalesce(F.col("latest_price") < F.col("last_price"), F.lit(False))
-    days = F.when(F.col("changes").isNotNull(), F.col("latest_days")).otherwise(F.col("days_exposition"))
-    agg = rows.select(region_label("city", metro).alias("region"), cut.alias("price_cut"), days.alias("days")).groupBy(
-        "region", "price_cut"
-    ).agg(
+    wait = F.when(F.col("_wait") < sale_days, F.col("_wait"))
+    agg = rows.groupBy("region", "price_cut").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.count("days").alias("sold"),
-        F.median("days").alias("median_days"),
-        F.sum("days").alias("_days"),
+        F.count(wait).alias("sold"),
+        F.median(wait).alias("median_days"),
+        F.sum(wait).alias("_days"),
     )
     return agg.select(
         "region", "price_cut", "listings", "sold",
@@ -215,3 +228,34 @@ def price_cut_effect(flats: DataFrame, adverts: DataFrame, advert_changes: DataF
         "median_days",
         round_ratio("_days", "sold", 2).alias("avg_days"),
     )
+
+
+def time_to_sale_curve(flats: DataFrame, adverts: DataFrame, cities: DataFrame, place_types: DataFrame,
+                       as_of: str = "2019-07-01", metro: str = METRO, kind: str = TOWN) -> DataFrame:
+    """Per region and day count: the share of town flats still unsold after so many days on sale.
+
+    The Kaplan-Meier estimate.  A flat still on sale on ``as_of`` counts as at
+    risk for as long as it has been watched, so slow flats are not left out.
+    Listings are counted per (region, days) first; the running figures are
+    taken over those counts, at most one row per day of the listings' history.
+    """
+    today = F.lit(as_of).cast("date")
+    removed_on = removal_day("first_day_exposition", "days_exposition")
+    was_sold = F.coalesce(removed_on < today, F.lit(False))
+    watched = with_places(trimmed_listing_rows(flats, adverts), cities, place_types).where(
+        (F.col("type") == kind) & (F.col("first_day_exposition") < today)
+    ).select(
+        region_label("city", metro).alias("region"),
+        F.datediff(F.when(was_sold, removed_on).otherwise(today), "first_day_exposition").alias("days"),
+        was_sold.alias("_sold"),
+    )
+    counts = watched.where(F.col("days") >= 0).groupBy("region", "days").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_sold").alias("sold")
+    )
+    region = Window.partitionBy("region")
+    at_risk = counts.withColumn("at_risk", F.sum("_n").over(region.orderBy(F.desc("days")))).where(F.col("sold") > 0)
+    # The product as a sum of logarithms; the last flat's sale makes the share exactly 0.
+    kept = F.when(F.col("sold") < F.col("at_risk"), F.log1p(-F.col("sold") / F.col("at_risk")))
+    so_far = region.orderBy("days")
+    share = F.when(F.col("sold") == F.col("at_risk"), F.lit(0.0)).otherwise(F.exp(F.sum(kept).over(so_far)))
+    return at_risk.select("region", "days", "at_risk", "sold", share.alias("share_unsold"))

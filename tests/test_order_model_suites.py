@@ -11,6 +11,7 @@ import random
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
@@ -71,9 +72,9 @@ def _listing_tables(spark, n=600):
         unit = rng.uniform(50_000, 150_000)
         flats.append((i, 1, 1, round(area, 1), rng.randint(1, 3), rng.randint(0, 2), round(rng.uniform(2.5, 3.0), 2), 9, rng.randint(1, 9),
                       0, 0, rng.randint(0, 3), rng.randint(0, 3)))
-        sold = i % 5 != 0
+        sold = unit < 130_000  # the dearest flats never sell
         days = (20 + (unit - 50_000) / 1_000 + rng.uniform(-15, 15)) if sold else None
-        adverts.append((i, D(2018, 1, 1), days, round(area, 1) * unit))
+        adverts.append((i, D(2018, 1, 1 + i % 28), days, round(area, 1) * unit))
     return (
         spark.createDataFrame(flats, FLATS),
         spark.createDataFrame(adverts, ADVERTS),
@@ -85,18 +86,28 @@ def _listing_tables(spark, n=600):
 def test_sale_speed_model_learns_a_real_signal(spark):
     flats, adverts, cities, types = _listing_tables(spark)
     rows = sale_speed.feature_rows(flats, adverts, cities, types)
-    fitted = sale_speed.fit_sale_speed(rows)
+    fitted = sale_speed.fit_sale_speed(rows, as_of="2018-05-01")
     assert fitted.held_out_auc > 0.85
     coef = dict(sale_speed.drivers(fitted))
     assert coef["unit_price"] < 0, "dearer flats sell slower here"
-    scored = sale_speed.score_open_listings(fitted, rows)
-    open_ids = {r["id"] for r in adverts.where("days_exposition IS NULL").collect()}
-    kept = {r["id"] for r in rows.where("days_exposition IS NULL").collect()}
-    out = scored.collect()
-    assert {r["id"] for r in out} == kept and kept <= open_ids
+    out = sale_speed.score_open_listings(fitted, rows, as_of="2018-05-01").collect()
+    still_there = rows.where("removed_on IS NULL OR removed_on >= '2018-05-01'")
+    assert {r["id"] for r in out} == {r["id"] for r in still_there.collect()}
     assert all(0.0 <= r["quick_sale_probability"] <= 1.0 for r in out)
 
 
+def test_listings_that_never_sell_count_as_slow(spark):
+    """Half of these made-up listings sell within weeks and half never do, whatever their attributes."""
+    flats, _, cities, types = _listing_tables(spark)
+    adverts = spark.createDataFrame(
+        [(i, D(2018, 1, 1), 40.0 if i % 2 else None, 5_000_000.0) for i in range(600)], ADVERTS
+    )
+    rows = sale_speed.feature_rows(flats, adverts, cities, types)
+    fitted = sale_speed.fit_sale_speed(rows, as_of="2018-04-05")
+    chances = [r["quick_sale_probability"] for r in sale_speed.score_open_listings(fitted, rows, "2018-01-10").collect()]
+    assert sum(chances) / len(chances) == pytest.approx(0.5, abs=0.1)
+
+
 def test_suites_write_every_report_whole(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     for run, reports in [(suites.game_report_suite, suites.GAME_REPORTS),
