@@ -36,33 +36,45 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _templates(tokens: str, size: Column) -> Column:
-    """Hashes of the whole line and of its forms with one field open."""
+def _templates(line: str, size: Column) -> Column:
+    """Hashes of the whole line and of its forms with one field open; ``line`` has single spaces between its tokens."""
     width = F.ceil((size - DEPTH) / F.lit(FIELDS)).cast("int")
     open_forms = []
     for k in range(FIELDS):
         start = F.lit(DEPTH) + width * k
-        rest = F.slice(tokens, start + width + 1, F.greatest(size - start - width, F.lit(0)))
-        form = F.xxhash64(size, F.lit(k), F.slice(tokens, F.lit(1), start), rest)
+        after = F.greatest(size - start - width, F.lit(0))
+        form = F.xxhash64(size, F.lit(k), _leading(line, start), _leading(line, -after))
         open_forms.append(F.when(start < size, form))
-    whole = F.array(F.xxhash64(size, F.lit(-1), F.col(tokens)))
+    whole = F.array(F.xxhash64(size, F.lit(-1), F.col(line)))
     return F.when(size < DEPTH + FIELDS, whole).otherwise(F.array_compact(F.concat(whole, F.array(*open_forms))))
 
 
+def _leading(line: str, tokens: Column) -> Column:
+    """The first tokens of a line, or the last ones where the number is negative."""
+    return F.call_function("substring_index", F.col(line), F.lit(" "), tokens)
+
+
 def parse_lines(docs: DataFrame) -> DataFrame:
     """(row, line_no, n_tokens, templates) of every line of ``docs`` (doc_id, text) that has a token."""
     lines = docs.select(_row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
+    lines = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))
     # Few lines have a digit or other white space than single spaces; only those take the slow expressions.
+    line = F.col("_line")
+    odd = line.startswith(" ") | line.endswith(" ") | line.contains("  ") | line.rlike(r"[\x09-\x0D]")
+    plain = F.when(odd, F.btrim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))).otherwise(line)
+    lines = lines.select("row", "line_no", plain.alias("_line"))
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _WITH_DIGIT, "<*>"))
+    lines = lines.select("row", "line_no", "_line", _token_count(line).alias("n_tokens"), masked.alias("_masked"))
     # A line of mostly variable fields, such as a row of numbers, is no template and stays as it is.
-    masked = F.regexp_replace("_line", _WITH_DIGIT, "<*>")
-    constant = F.size(F.array_remove(F.split(masked, " "), "<*>")) * 2 >= F.size(F.split(masked, " "))
-    masked = F.when(F.col("_line").rlike("[0-9]") & constant, masked).otherwise(F.col("_line"))
-    odd = F.col("_line").rlike(r"^\x20|[\x20\x09-\x0D]$|\x20\x20|[\x09-\x0D]")
-    plain = F.when(odd, F.btrim(F.regexp_replace("_line", r"[\x20\x09-\x0D]+", " "))).otherwise(F.col("_line"))
-    lines = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))
-    worded = lines.select("row", "line_no", masked.alias("_line")).select("row", "line_no", plain.alias("_line"))
-    tokens = worded.select("row", "line_no", F.split("_line", " ").alias("_tokens"))
-    return tokens.select("row", "line_no", F.size("_tokens").alias("n_tokens"), _templates("_tokens", F.size("_tokens")).alias("templates"))
+    fields = F.regexp_count("_masked", F.lit(r"(?<!\S)<\*>(?!\S)"))
+    worded = F.when(fields * 2 <= F.col("n_tokens"), F.col("_masked")).otherwise(line)
+    lines = lines.select("row", "line_no", "n_tokens", worded.alias("_line"))
+    return lines.select("row", "line_no", "n_tokens", _templates("_line", F.col("n_tokens")).alias("templates"))
+
+
+def _token_count(line: Column) -> Column:
+    """Tokens of a line that has single spaces between them."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def find_recurring_lines(docs: DataFrame, folder: str, documents: int = 3, most: float = 0.5) -> DataFrame:
