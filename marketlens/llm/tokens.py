@@ -14,10 +14,23 @@ from functools import lru_cache
 
 import numpy as np
 
-#: A word with the single space before it, or a run of white space: where byte-level BPE may split.
-_LED_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Characters that Python and the tokenizer do not both take for white space, and the separator.
 _WHOLE = re.compile("[\x00\x1c-\x1f]")
+#: Where byte-level BPE may take several characters of white space as one: three in a row, two at the
+#: end; also white space other than spaces and line ends, and the mark.
+_WHOLE_LED = re.compile(r"[\s\x00](?:(?<![ \n])|\s(?:\s|\Z))")
+#: Words encoded per call; the tokenizer takes longer for each word of a longer text.
+_PER_CALL = 32
+
+
+def _led_words(text: str) -> list[str]:
+    """Words that had a space before them, without it; line ends; and other words, marked by a zero character."""
+    return ("\x00" + text.replace("\n", " \n \x00")).split(" ")
+
+
+def _spelled(word: str) -> str:
+    """The text that a word of ``_led_words`` stands for."""
+    return word[1:] if word[:1] == "\x00" else word if word == "\n" else " " + word
 
 
 class WordTokenizer:
@@ -29,7 +42,7 @@ class WordTokenizer:
     generations, so that frequent ones survive.
     """
 
-    def __init__(self, path: str, white_space: str, remembered: int = 600_000):
+    def __init__(self, path: str, white_space: str, remembered: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -46,15 +59,16 @@ class WordTokenizer:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, a few thousand joined in each call, and cut the ids at the separators."""
+        """Encode new words, some joined in each call, and cut the ids at the separators."""
         known = self._recent
         if self._led:
-            for blank in [w for w in words if w.isspace()]:
-                known[blank] = np.array(self._encode(blank), "<u4").tobytes()
-            words = [w for w in words if not w.isspace()]
-        for at in range(0, len(words), 4096):
-            some = words[at:at + 4096]
-            ids = np.array(self._encode(self._between.join(some)), "<u4")
+            blank = {"", "\n", "\x00"}
+            for word in blank.intersection(words):
+                known[word] = np.array(self._encode(_spelled(word)), "<u4").tobytes()
+            words = [w for w in words if w not in blank]
+        for at in range(0, len(words), _PER_CALL):
+            some = words[at:at + _PER_CALL]
+            ids = np.array(self._encode(self._between.join(map(_spelled, some) if self._led else some)), "<u4")
             ends = [*(4 * np.flatnonzero(ids == self._mark)).tolist(), 4 * len(ids)]
             raw, start = ids.tobytes(), 0
             for word, end in zip(some, ends, strict=True):
@@ -63,8 +77,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        whole = [t is not None and _WHOLE.search(t) is not None for t in texts]
-        cut = _LED_WORDS.findall if self._led else str.split
+        unsafe, cut = (_WHOLE_LED, _led_words) if self._led else (_WHOLE, str.split)
+        whole = [t is not None and unsafe.search(t) is not None for t in texts]
         words = [[] if w or t is None else cut(t) for t, w in zip(texts, whole, strict=True)]
         new = set().union(*words).difference(self._recent)
         if len(self._recent) + len(new) > self._remembered:
