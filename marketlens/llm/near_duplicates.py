@@ -29,7 +29,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, spanning_links
@@ -195,13 +195,13 @@ def overlap_table(some: list[str], others: list[str], columns: int = 8192) -> np
     return both / np.maximum(sizes - both, 1)
 
 
-def _links_in_bands(ranked: DataFrame, of: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links_in_bands(shared: DataFrame, of: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links of members that are apart from their band's first document, with all members of the band.
 
     Both sides come in blocks, so a large band is many tasks; a block returns
     links that span its groups, not all pairs.
     """
-    named = ranked.where("n > 2").join(of, "doc_id", "left").select(
+    named = shared.where("n > 2").join(of, "doc_id", "left").select(
         "band", "doc_id", "pivot", "n", F.coalesce("component", "doc_id").alias("component"))
     main = of.select(F.col("doc_id").alias("pivot"), F.col("component").alias("_main"))
     named = named.join(main, "pivot", "left").withColumn("apart", F.col("component") != F.coalesce("_main", "pivot"))
@@ -244,18 +244,16 @@ def find_near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8)
     shared = commit_table(shared, f"{folder}/shared")
     # In each band the document that meets most others over all bands comes first: the likely origin of the copies.
     met = commit_table(shared.groupBy("doc_id").agg(F.sum("n").alias("met")), f"{folder}/met")
-    order = Window.partitionBy("band").orderBy(F.desc("met"), "doc_id")
-    ranked = shared.join(met, "doc_id").select("band", "doc_id", "n", F.row_number().over(order).alias("rank"))
-    ranked = commit_table(ranked, f"{folder}/ranked")
-    pivots = ranked.where("rank = 1").select("band", F.col("doc_id").alias("pivot"))
-    ranked = commit_table(ranked.join(pivots, "band"), f"{folder}/members")
+    first = F.min(F.struct((-F.col("met")).alias("met"), "doc_id"))
+    pivots = shared.join(met, "doc_id").groupBy("band").agg(first.alias("first")).select("band", F.col("first.doc_id").alias("pivot"))
+    members = commit_table(shared.join(pivots, "band"), f"{folder}/members")
     texts = commit_table(docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi"), f"{folder}/texts")
 
-    pairs = ranked.where("rank > 1").select(
+    pairs = members.where("doc_id != pivot").select(
         F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
     links = commit_table(_linked(pairs, texts, similarity), f"{folder}/links=first")
     of = connected_components(links, f"{folder}/groups=first").withColumnRenamed("node", "doc_id")
-    more = commit_table(_links_in_bands(ranked, of, texts, similarity), f"{folder}/links=band")
+    more = commit_table(_links_in_bands(members, of, texts, similarity), f"{folder}/links=band")
     of = connected_components(links.union(more), f"{folder}/groups=all").withColumnRenamed("node", "doc_id")
     classes = copies.join(of.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "content", "first", "n", F.coalesce("component", "first").alias("class_id"))
