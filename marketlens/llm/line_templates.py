@@ -7,6 +7,10 @@ the whole line each form with one field left open is a template.  Lines that
 differ in one field thus share a template, and a template found in enough
 documents marks its lines as boilerplate, which is dropped.
 
+Copies of a text, edited ones included, count as one document: a line that only
+they have is no boilerplate.  Copies are found by what their texts share, not
+their lines, since an edit changes a long line as a whole.
+
 A document that consists mostly of recurring lines is a copy of others, not a
 text with boilerplate; it is left whole, for the removal of duplicate documents
 to judge.  Only built-in DataFrame functions are used, and only hashes of
@@ -22,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.components import connected_components
 from marketlens.llm.files import commit_table
 from marketlens.llm.joins import join_spread
 
@@ -30,12 +35,22 @@ DEPTH = 2
 FIELDS = 4
 #: A token that has a digit, read once from its start.
 _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+#: Samples of a text's pieces, and how many of them in a row make two texts candidates for copies.
+SLOTS, BAND = 30, 3
+#: Texts are copies when they agree in this share of their samples.
+ALIKE = 0.5
+#: Where a text is cut into pieces: white space after an "e" or anything but a small letter, so an edit changes one piece.
+_BREAK = r"(?<=[^a-df-z\s])\s+"
 
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _text_key() -> Column:
+    return F.xxhash64("text")
+
+
 def _templates(line: str, size: Column) -> Column:
     """Hashes of the whole line and of its forms with one field open; ``line`` has single spaces between its tokens."""
     width = F.ceil((size - DEPTH) / F.lit(FIELDS)).cast("int")
@@ -54,22 +69,48 @@ def _leading(line: str, tokens: Column) -> Column:
     return F.call_function("substring_index", F.col(line), F.lit(" "), tokens)
 
 
+def find_copies(docs: DataFrame, folder: str) -> DataFrame:
+    """(text_key, copies_of) of every text of ``docs`` that is an edited copy of another; ``copies_of`` names the group.
+
+    A sample is the piece whose hash comes closest to a fixed number, so two
+    texts agree in it as often as they share pieces.  In each band texts are
+    compared with the first one only, which keeps large groups linear.
+    """
+    pieces = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        _text_key().alias("text_key"), F.transform(F.split("text", _BREAK), lambda piece: F.xxhash64(piece)).alias("_pieces"))
+    points = [(k * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63 for k in range(1, SLOTS + 1)]
+    nearest = lambda point: F.array_min(F.transform("_pieces", lambda piece: piece.bitwiseXOR(F.lit(point))))
+    samples = pieces.select("text_key", F.array(*map(nearest, points)).alias("samples"))
+    samples = commit_table(samples.groupBy("text_key").agg(F.first("samples").alias("samples")), f"{folder}/samples")
+    bands = [F.xxhash64(F.lit(k), F.slice("samples", k + 1, BAND)) for k in range(0, SLOTS, BAND)]
+    keyed = samples.select("text_key", F.explode(F.array(*bands)).alias("band"))
+    firsts = keyed.groupBy("band").agg(F.min("text_key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = join_spread(keyed, firsts, "band", spread_by="text_key", replicas=8).where("text_key != first")
+    pairs = pairs.select("text_key", "first").distinct()
+    others = samples.select(F.col("text_key").alias("first"), F.col("samples").alias("others"))
+    agreed = F.size(F.filter(F.zip_with("samples", "others", lambda a, b: a == b), lambda same: same))
+    links = join_spread(pairs.join(samples, "text_key"), others.join(pairs.select("first").distinct(), "first", "left_semi"),
+                        "first", spread_by="text_key", replicas=8).where(agreed >= ALIKE * SLOTS)
+    links = links.select(F.col("text_key").alias("a"), F.col("first").alias("b"))
+    return connected_components(links, f"{folder}/copies").toDF("text_key", "copies_of")
+
+
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """(row, line_no, n_tokens, templates) of every line of ``docs`` (doc_id, text) that has a token."""
-    lines = docs.select(_row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
+    """(row, text_key, line_no, n_tokens, templates) of every line of ``docs`` (doc_id, text) that has a token."""
+    lines = docs.select(_row_key().alias("row"), _text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
     lines = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))
     # Few lines have a digit or other white space than single spaces; only those take the slow expressions.
     line = F.col("_line")
     odd = line.startswith(" ") | line.endswith(" ") | line.contains("  ") | line.rlike(r"[\x09-\x0D]")
     plain = F.when(odd, F.btrim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))).otherwise(line)
-    lines = lines.select("row", "line_no", plain.alias("_line"))
+    lines = lines.select("row", "text_key", "line_no", plain.alias("_line"))
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _WITH_DIGIT, "<*>"))
-    lines = lines.select("row", "line_no", "_line", _token_count(line).alias("n_tokens"), masked.alias("_masked"))
+    lines = lines.select("row", "text_key", "line_no", "_line", _token_count(line).alias("n_tokens"), masked.alias("_masked"))
     # A line of mostly variable fields, such as a row of numbers, is no template and stays as it is.
     fields = F.regexp_count("_masked", F.lit(r"(?<!\S)<\*>(?!\S)"))
     worded = F.when(fields * 2 <= F.col("n_tokens"), F.col("_masked")).otherwise(line)
-    lines = lines.select("row", "line_no", "n_tokens", worded.alias("_line"))
-    return lines.select("row", "line_no", "n_tokens", _templates("_line", F.col("n_tokens")).alias("templates"))
+    lines = lines.select("row", "text_key", "line_no", "n_tokens", worded.alias("_line"))
+    return lines.select("row", "text_key", "line_no", "n_tokens", _templates("_line", F.col("n_tokens")).alias("templates"))
 
 
 def _token_count(line: Column) -> Column:
@@ -80,12 +121,16 @@ def _token_count(line: Column) -> Column:
 def find_recurring_lines(docs: DataFrame, folder: str, documents: int = 3, most: float = 0.5) -> DataFrame:
     """(row, lines): numbers of the lines to drop from each document.
 
-    A template recurs when ``documents`` or more have it.  Documents with more
+    A template recurs when ``documents`` or more have it, copies of one text
+    counted once.  Documents with more
     than a share of ``most`` of their tokens in recurring lines are left out.
     """
     lines = commit_table(parse_lines(docs), f"{folder}/lines")
     forms = lines.select("row", "line_no", "n_tokens", F.explode("templates").alias("template"))
-    recurring = forms.select("template", "row").distinct().groupBy("template").count().where(F.col("count") >= documents)
+    origin = F.coalesce("copies_of", "text_key").alias("origin")
+    origins = join_spread(lines, find_copies(docs, folder), "text_key", spread_by="row", how="left", replicas=8)
+    recurring = origins.select(origin, F.explode("templates").alias("template")).distinct().groupBy("template").count()
+    recurring = recurring.where(F.col("count") >= documents)
     found = join_spread(forms, recurring.select("template"), "template", spread_by="row", how="left_semi")
     dropped = found.groupBy("row", "line_no").agg(F.first("n_tokens").alias("n_tokens")).groupBy("row").agg(
         F.sum("n_tokens").alias("_dropped"), F.collect_list("line_no").alias("lines"))

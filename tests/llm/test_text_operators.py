@@ -72,6 +72,16 @@ def test_recurring_templates_go_and_copies_stay_whole(spark, folder):
     assert rows[0].source == "s" and rows[0].n_dropped_lines == 1
 
 
+def test_lines_that_only_edited_copies_share_stay(spark, folder):
+    shared, texts = _words(60, 1), []
+    for k in range(4):  # each copy has a word of its own in every other line
+        lines = [_words(60, 2), shared, _words(60, 3), _words(60, 4)]
+        texts.append("\n".join(x if x == shared else f"{x[:150]} and{k} {x[150:]} and{k} {x[:9]}" for x in lines))
+    texts = [t.replace(" w1", " e1").replace(" w2", " the w2") for t in texts]
+    rows = line_templates.drop_recurring_lines(_docs(spark, texts), folder).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == texts
+
+
 def test_near_duplicates_equal_brute_force(spark, folder):
     base = _words(120, 0).split()
     texts = [None, "", "a b", "a b", _words(120, 9), "b a"]
