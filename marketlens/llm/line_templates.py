@@ -11,9 +11,8 @@ Copies of a text, edited ones included, count as one document: a line that only
 they have is no boilerplate.  Copies are found by what their texts share, not
 their lines, since an edit changes a long line as a whole.
 
-A document that consists mostly of recurring lines is a copy of others, not a
-text with boilerplate; it is left whole, for the removal of duplicate documents
-to judge.  Only built-in DataFrame functions are used, and only hashes of
+Each line is judged by itself, so copies and short pages lose their boilerplate
+like any other document; a page of nothing but boilerplate becomes empty.  Only built-in DataFrame functions are used, and only hashes of
 templates are shuffled, not lines.
 
 Nulls and odd input: null and empty texts stay as they are; blank lines are
@@ -38,7 +37,7 @@ _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*
 #: Samples of a text's pieces, and how many of them in a row make two texts candidates for copies.
 SLOTS, BAND = 30, 3
 #: Texts are copies when they agree in this share of their samples.
-ALIKE = 0.5
+ALIKE = 0.4
 #: Where a text is cut into pieces: white space after an "e" or anything but a small letter, so an edit changes one piece.
 _BREAK = r"(?<=[^a-df-z\s])\s+"
 
@@ -96,7 +95,7 @@ def find_copies(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """(row, text_key, line_no, n_tokens, templates) of every line of ``docs`` (doc_id, text) that has a token."""
+    """(row, text_key, line_no, templates) of every line of ``docs`` (doc_id, text) that has a token."""
     lines = docs.select(_row_key().alias("row"), _text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
     lines = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))
     # Few lines have a digit or other white space than single spaces; only those take the slow expressions.
@@ -110,7 +109,7 @@ def parse_lines(docs: DataFrame) -> DataFrame:
     fields = F.regexp_count("_masked", F.lit(r"(?<!\S)<\*>(?!\S)"))
     worded = F.when(fields * 2 <= F.col("n_tokens"), F.col("_masked")).otherwise(line)
     lines = lines.select("row", "text_key", "line_no", "n_tokens", worded.alias("_line"))
-    return lines.select("row", "text_key", "line_no", "n_tokens", _templates("_line", F.col("n_tokens")).alias("templates"))
+    return lines.select("row", "text_key", "line_no", _templates("_line", F.col("n_tokens")).alias("templates"))
 
 
 def _token_count(line: Column) -> Column:
@@ -118,29 +117,25 @@ def _token_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def find_recurring_lines(docs: DataFrame, folder: str, documents: int = 3, most: float = 0.5) -> DataFrame:
+def find_recurring_lines(docs: DataFrame, folder: str, documents: int = 3) -> DataFrame:
     """(row, lines): numbers of the lines to drop from each document.
 
     A template recurs when ``documents`` or more have it, copies of one text
-    counted once.  Documents with more
-    than a share of ``most`` of their tokens in recurring lines are left out.
+    counted once.
     """
     lines = commit_table(parse_lines(docs), f"{folder}/lines")
-    forms = lines.select("row", "line_no", "n_tokens", F.explode("templates").alias("template"))
+    forms = lines.select("row", "line_no", F.explode("templates").alias("template"))
     origin = F.coalesce("copies_of", "text_key").alias("origin")
     origins = join_spread(lines, find_copies(docs, folder), "text_key", spread_by="row", how="left", replicas=8)
     recurring = origins.select(origin, F.explode("templates").alias("template")).distinct().groupBy("template").count()
     recurring = recurring.where(F.col("count") >= documents)
     found = join_spread(forms, recurring.select("template"), "template", spread_by="row", how="left_semi")
-    dropped = found.groupBy("row", "line_no").agg(F.first("n_tokens").alias("n_tokens")).groupBy("row").agg(
-        F.sum("n_tokens").alias("_dropped"), F.collect_list("line_no").alias("lines"))
-    totals = lines.groupBy("row").agg(F.sum("n_tokens").alias("_all"))
-    return dropped.join(totals, "row").where(F.col("_dropped") <= F.lit(most) * F.col("_all")).select("row", "lines")
+    return found.groupBy("row").agg(F.collect_set("line_no").alias("lines"))
 
 
-def drop_recurring_lines(docs: DataFrame, folder: str, documents: int = 3, most: float = 0.5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, folder: str, documents: int = 3) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_dropped_lines``."""
-    found = commit_table(find_recurring_lines(docs, folder, documents, most), f"{folder}/dropped")
+    found = commit_table(find_recurring_lines(docs, folder, documents), f"{folder}/dropped")
     found = found.select(F.col("row").alias("_row"), F.col("lines").alias("_drop"))
     joined = docs.withColumn("_row", _row_key()).join(found.hint("merge"), "_row", "left").withColumn("_lines", F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")

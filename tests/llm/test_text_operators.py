@@ -82,6 +82,13 @@ def test_lines_that_only_edited_copies_share_stay(spark, folder):
     assert [r.text for r in rows] == texts
 
 
+def test_copies_and_short_pages_lose_boilerplate_too(spark, folder):
+    terms, copied = _words(40, 50), f"{_words(30, 51)}\n{_words(30, 52)}"
+    own = [_words(n, k) for k, n in enumerate((90, 90, 90, 5))] + [copied] * 4
+    rows = line_templates.drop_recurring_lines(_docs(spark, [f"{x}\n{terms}" for x in own]), folder).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == own
+
+
 def test_near_duplicates_equal_brute_force(spark, folder):
     base = _words(120, 0).split()
     texts = [None, "", "a b", "a b", _words(120, 9), "b a"]
