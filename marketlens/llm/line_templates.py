@@ -35,11 +35,11 @@ FIELDS = 4
 #: A token that has a digit, read once from its start.
 _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 #: Samples of a text's pieces, and how many of them in a row make two texts candidates for copies.
-SLOTS, BAND = 30, 3
-#: Texts are copies when they agree in this share of their samples.
-ALIKE = 0.4
+SAMPLES, BAND = 24, 3
+#: Texts are copies when they have this share of their samples in common.
+ALIKE = 0.5
 #: Where a text is cut into pieces: white space after an "e" or anything but a small letter, so an edit changes one piece.
-_BREAK = r"(?<=[^a-df-z\s])\s+"
+_BREAK = r"[^a-df-z\s]\s+"
 
 
 def _row_key() -> Column:
@@ -71,25 +71,24 @@ def _leading(line: str, tokens: Column) -> Column:
 def find_copies(docs: DataFrame, folder: str) -> DataFrame:
     """(text_key, copies_of) of every text of ``docs`` that is an edited copy of another; ``copies_of`` names the group.
 
-    A sample is the piece whose hash comes closest to a fixed number, so two
-    texts agree in it as often as they share pieces.  In each band texts are
-    compared with the first one only, which keeps large groups linear.
+    The samples are the pieces with the smallest hashes, so copies have most of
+    them in common.  In each band texts are compared with the first one only,
+    which keeps large groups linear.
     """
-    pieces = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
-        _text_key().alias("text_key"), F.transform(F.split("text", _BREAK), lambda piece: F.xxhash64(piece)).alias("_pieces"))
-    points = [(k * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63 for k in range(1, SLOTS + 1)]
-    nearest = lambda point: F.array_min(F.transform("_pieces", lambda piece: piece.bitwiseXOR(F.lit(point))))
-    samples = pieces.select("text_key", F.array(*map(nearest, points)).alias("samples"))
+    pieces = F.transform(F.split("text", _BREAK), lambda piece: F.xxhash64(piece))
+    samples = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        _text_key().alias("text_key"), F.slice(F.sort_array(F.array_distinct(pieces)), 1, SAMPLES).alias("samples"))
     samples = commit_table(samples.groupBy("text_key").agg(F.first("samples").alias("samples")), f"{folder}/samples")
-    bands = [F.xxhash64(F.lit(k), F.slice("samples", k + 1, BAND)) for k in range(0, SLOTS, BAND)]
-    keyed = samples.select("text_key", F.explode(F.array(*bands)).alias("band"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("samples") - BAND + 1, F.lit(1)))
+    bands = F.transform(starts, lambda start: F.xxhash64(F.slice("samples", start, BAND)))
+    keyed = samples.select("text_key", F.explode(bands).alias("band"))
     firsts = keyed.groupBy("band").agg(F.min("text_key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = join_spread(keyed, firsts, "band", spread_by="text_key", replicas=8).where("text_key != first")
     pairs = pairs.select("text_key", "first").distinct()
     others = samples.select(F.col("text_key").alias("first"), F.col("samples").alias("others"))
-    agreed = F.size(F.filter(F.zip_with("samples", "others", lambda a, b: a == b), lambda same: same))
+    common = F.size(F.array_intersect("samples", "others")) >= ALIKE * F.greatest(F.size("samples"), F.size("others"))
     links = join_spread(pairs.join(samples, "text_key"), others.join(pairs.select("first").distinct(), "first", "left_semi"),
-                        "first", spread_by="text_key", replicas=8).where(agreed >= ALIKE * SLOTS)
+                        "first", spread_by="text_key", replicas=8).where(common)
     links = links.select(F.col("text_key").alias("a"), F.col("first").alias("b"))
     return connected_components(links, f"{folder}/copies").toDF("text_key", "copies_of")
 
