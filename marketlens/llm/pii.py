@@ -4,7 +4,8 @@ Plain emails, addresses, card and phone numbers are found first.  Then a chain
 of transducers rewrites what people do to hide them: look-alike letters and
 digits, "at" and "dot", spelled digits.  Each transducer keeps, for every piece
 it rewrote, where that piece stood, so a span found in the normalised text maps
-back to the source characters it came from.
+back to the source characters it came from.  Where a disguise hides only part of
+an identifier, the plain rest and the whole are both reported.
 
 Nulls and odd input: a null or empty text has no spans; null and repeated ids
 are kept; positions count code points and ends are exclusive; other columns are
@@ -131,7 +132,7 @@ _TRANSDUCERS: list[tuple[tuple[str, ...], re.Pattern, Callable[[re.Match], str]]
 
 
 def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Spans of each kind that only show after normalising and overlap no plain span of the kind."""
+    """Spans of each kind that only show after normalising and lie in no plain span of the kind."""
     now = text if text.isascii() else text.translate(_LOOK_ALIKES)
     steps, lower = [], now.lower()
     for words, pattern, write in _TRANSDUCERS:
@@ -148,8 +149,8 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
         for span in spans:
             for step in reversed(steps):
                 span = step.source(span)
-            near = bisect_right(taken, (span[1], -1))
-            if not near or taken[near - 1][1] <= span[0]:
+            near = bisect_right(taken, (span[0], float("inf")))
+            if not near or taken[near - 1][1] < span[1]:
                 found[kind].append(span)
     return found
 

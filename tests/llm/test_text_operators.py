@@ -27,6 +27,8 @@ def _words(n, seed):
 @pytest.mark.parametrize("text, kind, found", [  # made-up personal data
     ("write to jo.doe at mail dot example dot org now", "email", "jo.doe at mail dot example dot org"),
     ("jo [at] example (dot) org", "email", "jo [at] example (dot) org"),
+    ("to j\u043ehn.doe@example.org now", "email", "j\u043ehn.doe@example.org"),
+    ("to jo dot doe@example.org now", "email", "jo dot doe@example.org"),
     ("host one nine two dot one six eight dot one dot seven up", "ip", "one nine two dot one six eight dot one dot seven"),
     ("call plus four nine five five five zero one two three four", "phone", "plus four nine five five five zero one two three four"),
     ("card ４１１１ 1111 1111 1111 ok", "card", "４１１１ 1111 1111 1111"),
