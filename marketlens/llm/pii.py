@@ -7,6 +7,10 @@ it rewrote, where that piece stood, so a span found in the normalised text maps
 back to the source characters it came from.  Where a disguise hides only part of
 an identifier, the plain rest and the whole are both reported.
 
+A bare "at" stands for "@" only before a domain with a disguised dot further on:
+"jo at mail.example dot org" is an address, while "look at example.org" and "jo
+at example.org" read alike and count as prose.
+
 Nulls and odd input: a null or empty text has no spans; null and repeated ids
 are kept; positions count code points and ends are exclusive; other columns are
 ignored.
@@ -123,7 +127,7 @@ _DOT = rf"(?:{_OPEN}(?:dot|\.){_SHUT}|\s{{1,3}}dot\s{{1,3}})"
 
 #: In order: (a word without which it can't apply, pattern, what it writes).
 _TRANSDUCERS: list[tuple[tuple[str, ...], re.Pattern, Callable[[re.Match], str]]] = [
-    (("at", "@"), re.compile(rf"(?i){_OPEN}(?:at|@){_SHUT}|(?<=[a-z0-9])\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]+{_DOT}[a-z0-9])"), lambda m: "@"),
+    (("at", "@"), re.compile(rf"(?i){_OPEN}(?:at|@){_SHUT}|(?<=[a-z0-9])\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*{_DOT}[a-z0-9])"), lambda m: "@"),
     (("dot", "."), re.compile(rf"(?i)(?<=[a-z0-9]){_DOT}(?=[a-z0-9])"), lambda m: "."),
     (("plus",), re.compile(rf"(?i)\bplus\s{{1,3}}(?=[0-9]|(?:{_SPELLED})\b)"), lambda m: "+"),
     (tuple(_DIGITS), re.compile(rf"(?i)\b(?:{_SPELLED})(?:[\s,-]{{1,3}}(?:{_SPELLED}))*\b"),

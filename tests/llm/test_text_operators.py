@@ -27,6 +27,7 @@ def _words(n, seed):
 @pytest.mark.parametrize("text, kind, found", [  # made-up personal data
     ("write to jo.doe at mail dot example dot org now", "email", "jo.doe at mail dot example dot org"),
     ("jo [at] example (dot) org", "email", "jo [at] example (dot) org"),
+    ("to jo at mail.example dot org now", "email", "jo at mail.example dot org"),
     ("to j\u043ehn.doe@example.org now", "email", "j\u043ehn.doe@example.org"),
     ("to jo dot doe@example.org now", "email", "jo dot doe@example.org"),
     ("host one nine two dot one six eight dot one dot seven up", "ip", "one nine two dot one six eight dot one dot seven"),
@@ -39,11 +40,11 @@ def test_disguised_spans_map_back_to_the_source(text, kind, found):
 
 
 def test_plain_spans_stay_and_prose_has_none(spark):
-    texts = ["a@b.co@c.de 1.2.3.4.5.6.7.8 +49 (0) 555-5010 1", None, "", "look at the dot, one two", "9" * 5000]
+    texts = ["a@b.co@c.de 1.2.3.4.5.6.7.8 +49 (0) 555-5010 1", None, "", "look at the dot, one two", "9" * 5000, "look at example.org"]
     rows = pii.find_personal_data(_docs(spark, texts)).orderBy("doc_id").collect()
     assert rows[0].spans == "email:0:6,ip:12:19,ip:20:27,phone:28:46"
     assert rows[0].base_sha256 == hashlib.sha256(rows[0].spans.encode()).hexdigest()
-    assert [r.spans for r in rows[1:]] == [""] * 4
+    assert [r.spans for r in rows[1:]] == [""] * 5
 
 
 def test_rule_counts(spark):
