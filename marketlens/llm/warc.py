@@ -120,7 +120,7 @@ def with_originals(pages: DataFrame, least: int) -> DataFrame:
     originals = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("_n"))
     originals = originals.where("_n > 1").drop("_n")
     revisits = join_spread(keys, originals, "digest", spread_by="page_id").where("page_id != refers_to")
-    return pages.join(revisits.select("page_id", "refers_to").distinct(), "page_id", "left")
+    return pages.join(revisits.select("page_id", "digest", "refers_to").distinct(), ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, folder: str, least: int = 1000,

@@ -139,6 +139,14 @@ def test_archives_round_trip(spark, folder):
         assert rows[key].refers_to == (9 if html == big and key != 9 else None)
 
 
+def test_versions_of_a_page_keep_their_own_payloads(spark, folder):
+    pages = [(1, "u", "a" * 2000), (1, "u", "b" * 3000), (2, "u", "a" * 2000)]
+    manifest = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    rows = warc.read_archives(manifest, folder).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type) for r in rows) == [
+        (1, 2000, "revisit"), (1, 3000, "response"), (2, 2000, "response")]
+
+
 def test_reader_refuses_damaged_archives():
     record = warc.record_bytes(1, "u", b"abc", hashlib.sha1(b"abc").hexdigest(), None, "2024-01-01T00:00:00Z")
     data = gzip.compress(record) + gzip.compress(record)
