@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    line_templates, mixing, near_duplicates, packing, pii, quality_cnn, quality_rules, token_files, vector_duplicates, warc,
+    line_templates, mixing, near_duplicates, packing, pii, quality_cnn, quality_rules, repeated_passages, token_files,
+    vector_duplicates, warc,
 )
 from marketlens.sources.storage import new_run_dir
 from marketlens.sources.tables import table_path
@@ -78,3 +80,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near-duplicates, and the one of each class that is kept."""
     return near_duplicates.find_near_duplicates(
         _table(spark, tables_dir, "documents"), new_run_dir(spark, "near_duplicate_documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of 35 words or more that also occur elsewhere, and a hash of the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = repeated_passages.drop_repeated_passages(docs, new_run_dir(spark, "repeated_passages"))
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

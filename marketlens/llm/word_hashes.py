@@ -52,3 +52,11 @@ def joined_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     raw = [t.encode() for t in texts]
     starts = np.concatenate([[0], np.cumsum([len(x) + 1 for x in raw], dtype=np.int64)])
     return np.frombuffer(b"\n".join([*raw, b""]), np.uint8), starts
+
+
+def hash_runs(words: np.ndarray):
+    """A function from arrays (start, end) to the hashes of these runs of ``words``, which are hashes themselves."""
+    up, down = _powers(1 << max(len(words) - 1, 0).bit_length())
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=sums[1:])
+    return lambda start, end: mixed((sums[end] - sums[start]) * down[start])
