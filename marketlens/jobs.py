@@ -12,11 +12,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import audit, estimates, game, listings as listing_reports, players as player_reports
-from marketlens.plans import purchases as log_reports, realty, sale_speed, suites
+from marketlens.plans import buyer_return, comparables, flat_appraisal as appraisal, item_offers as offers, listing_stock, price_breaks
+from marketlens.plans import price_cut_advice as price_cuts, purchases as log_reports, realty, sale_speed, suites
 from marketlens.sources import ingest, new_run_dir, read_table
 from marketlens.sources.listing_history import write_listing_versions
 from marketlens.sources.listing_store import ListingStore
 from marketlens.streaming import listings as listing_stream, purchases as purchase_stream
+from marketlens.streaming.listing_activity import ListingActivity
 from marketlens.streaming.runner import finish, read_table_stream
 
 
@@ -356,6 +358,13 @@ def advert_changes_stream_merge(spark: SparkSession, tables_dir: str, work_dir:
     return store.current()
 
 
+def stream_listing_activity(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    activity = ListingActivity(spark, work_dir or new_run_dir(spark, "stream_listing_activity"))
+    changes = read_table_stream(spark, tables_dir, "advert_changes")
+    finish(activity.start(*_t(spark, tables_dir, "adverts", "flats", "cities"), changes))
+    return activity.result()
+
+
 # ------------------------------------------------------------ suites and model
 
 def game_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,3 +395,31 @@ def time_to_sale_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def buyer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_reports.buyer_retention_by_cohort(*_t(spark, tables_dir, "purchases"))
+
+
+def item_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.item_offers(*_t(spark, tables_dir, "item_catalog", "purchases"))
+
+
+def flat_appraisal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return appraisal.flat_appraisal(*_t(spark, tables_dir, "flats", "adverts", "cities", "place_types"))
+
+
+def price_cut_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_cuts.price_cut_advice(*_t(spark, tables_dir, "relistings", "flats", "cities"))
+
+
+def buyer_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyer_return.buyer_return_model(*_t(spark, tables_dir, "purchases"))
+
+
+def comparable_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparables.comparable_listings(*_t(spark, tables_dir, "adverts", "flats", "cities"))
+
+
+def listing_stock_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_stock.listing_stock_by_day(*_t(spark, tables_dir, "adverts", "advert_changes", "flats", "cities"))
+
+
+def price_level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_breaks.price_level_breaks(*_t(spark, tables_dir, "adverts", "relistings", "flats", "cities"))

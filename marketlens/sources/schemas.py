@@ -63,6 +63,9 @@ ADVERTS = T.StructType([
     T.StructField("last_price", T.DoubleType()),
 ])
 
+#: Flats put up for sale again later.
+RELISTINGS = ADVERTS
+
 ADVERT_CHANGES = T.StructType([
     T.StructField("change_id", T.LongType()),
     T.StructField("id", T.LongType()),
@@ -81,4 +84,5 @@ SCHEMAS = {
     "flats": FLATS,
     "adverts": ADVERTS,
     "advert_changes": ADVERT_CHANGES,
+    "relistings": RELISTINGS,
 }

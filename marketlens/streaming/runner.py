@@ -12,8 +12,8 @@ Sinks are of two kinds:
   commits each batch's files in its own log and so writes every row exactly
   once across restarts.
 * Aggregating jobs write, per batch, a partial aggregate of that batch at a
-  fine grain (for example day, item and buyer) to ``<out>/batch=<id>/``,
-  overwriting that folder.  A re-run batch therefore replaces its own
+  fine grain (for example day, item and buyer), folded together with earlier
+  batches (``marketlens.streaming.folds``).  A re-run batch replaces its own
   partials instead of adding to them.  The result table is the partials
   merged by a second aggregation, so late rows simply add to their own group.
 """
@@ -23,11 +23,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from marketlens.sources.schemas import SCHEMAS
+from marketlens.streaming.folds import FoldedBatches
 
 
 def stream_pattern(tables_dir: str, name: str) -> str:
@@ -60,13 +62,13 @@ def finish(query: StreamingQuery) -> None:
 
 def partials_sink(
     partial: Callable[[DataFrame], DataFrame],
-    out_dir: str,
+    partials: FoldedBatches,
     after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: overwrite this batch id's partials, so a re-run replaces them."""
+    """The ``foreachBatch`` function: write this batch's partials, so a re-run replaces them."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
+        partials.write(partial(batch), batch_id + 1)
         if after_batch:
             after_batch(batch.sparkSession, batch_id)
 
@@ -76,14 +78,14 @@ def partials_sink(
 def start_partials(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
-    out_dir: str,
+    partials: FoldedBatches,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start a query that writes ``partial(batch)`` to ``<out_dir>/batch=<id>`` per micro-batch."""
-    writer = stream.writeStream.foreachBatch(partials_sink(partial, out_dir, after_batch)).option(
+    """Start a query that adds ``partial(batch)`` to ``partials`` per micro-batch."""
+    writer = stream.writeStream.foreachBatch(partials_sink(partial, partials, after_batch)).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
@@ -93,12 +95,16 @@ def start_partials(
     return writer.start()
 
 
-def read_partials(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """All partials written so far (empty, with ``schema``, before the first batch)."""
+def finished_batches(spark: SparkSession, checkpoint: str) -> int:
+    """How many batches a query with this checkpoint folder has finished, by its commit log."""
     try:
-        return spark.read.parquet(out_dir).drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        log = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select(F.regexp_extract("path", r"/(\d+)$", 1).alias("batch"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    last = log.agg(F.max(F.expr("try_cast(batch AS int)"))).first()[0]
+    return 0 if last is None else last + 1
 
 
 def partial_schema(stream: DataFrame, partial: Callable[[DataFrame], DataFrame]) -> StructType:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from marketlens import jobs
 from marketlens.functions import valid_day
 from marketlens.plans import reference_sql
 from marketlens.sources import read_table
-from marketlens.sources.schemas import PURCHASES
+from marketlens.sources.schemas import ADVERT_CHANGES, PURCHASES
 from marketlens.streaming import purchases as ps
+from marketlens.streaming.folds import folders_up_to
+from marketlens.streaming.listing_activity import ListingActivity
 from marketlens.streaming.runner import finish, partials_sink, read_stream
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -106,10 +109,10 @@ def test_on_time_spend_survives_restart_and_sets_late_rows_aside(spark, data_dir
 def test_replayed_batch_replaces_its_partials(spark, data_dir, log_parts):
     work = tempfile.mkdtemp(prefix="work-")
     batch = spark.read.schema(PURCHASES).parquet(log_parts[0])
-    sink = partials_sink(ps.DAILY_ITEM_REVENUE.partial, f"{work}/partials")
+    sink = partials_sink(ps.DAILY_ITEM_REVENUE.partial, ps.DAILY_ITEM_REVENUE.partials(work))
     sink(batch, 0)
     sink(batch, 0)
-    once = ps.DAILY_ITEM_REVENUE.result(spark, batch, work).agg(F.sum("purchases")).collect()[0][0]
+    once = ps.DAILY_ITEM_REVENUE.result(spark, batch, work, batches=1).agg(F.sum("purchases")).collect()[0][0]
     direct = batch.where((F.col("amount") > 0)).select(valid_day("date").alias("d")).where("d IS NOT NULL").count()
     assert once == direct
 
@@ -133,3 +136,34 @@ def test_registered_stream_jobs_read_the_whole_table(spark, data_dir):
     ingested = jobs.purchases_stream_ingest(spark, tables).count()
     dc, dr = duckdb_rows(tables, reference_sql("purchases_ingest"))
     assert ingested == len(dr)
+
+
+def test_an_empty_purchase_log_is_ingested_to_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], PURCHASES).write.parquet(f"{tmp_path}/purchases.parquet")
+    ingested = jobs.purchases_stream_ingest(spark, str(tmp_path))
+    assert ingested.count() == 0 and ingested.columns == jobs.purchases_ingest(spark, str(tmp_path)).columns
+
+
+def test_folders_hold_every_batch_once_and_are_few():
+    held = {}
+    for n in range(1, 200):
+        held[n] = {n}.union(*(held[k] for k in folders_up_to(n - 1) if k > n & (n - 1)))
+        together = [batch for k in folders_up_to(n) for batch in held[k]]
+        assert sorted(together) == list(range(1, n + 1)) and len(list(folders_up_to(n))) <= 8
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_listing_activity_in_any_batches_equals_the_sql(spark, data_dir, files_per_batch):
+    tables = os.path.join(data_dir, "odd")
+    adverts, flats, cities = (read_table(spark, tables, t) for t in ("adverts", "flats", "cities"))
+    changes = pq.read_table(os.path.join(tables, "advert_changes.parquet"))
+    changes = changes.take(np.random.default_rng(1).permutation(changes.num_rows))  # arrival order must not matter
+    watched, work = tempfile.mkdtemp(prefix="watched-"), tempfile.mkdtemp(prefix="work-")
+    step = -(-changes.num_rows // 5)
+    for wave in (range(3), range(3, 6)):  # stopped in between; the last file repeats the first
+        for k in wave:
+            pq.write_table(changes.slice(k % 5 * step, step), f"{watched}/part-{k}.parquet")
+        activity = ListingActivity(spark, work)
+        finish(activity.start(adverts, flats, cities, read_stream(spark, watched, ADVERT_CHANGES, files_per_batch)))
+    found = activity.result()
+    assert_same_rows(found.collect(), found.columns, *_expected(data_dir, "stream_listing_activity"))
