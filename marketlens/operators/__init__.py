@@ -12,7 +12,6 @@ from marketlens.operators.aggregates import (
     conversion_funnel,
     share_of_total,
     group_mode,
-    rank_within,
 )
 from marketlens.operators.events import event_gaps, entity_cadence
 from marketlens.operators.profiles import numeric_profile, seasonal_profile, unit_price_profile
@@ -41,7 +40,6 @@ __all__ = [
     "conversion_funnel",
     "share_of_total",
     "group_mode",
-    "rank_within",
     "event_gaps",
     "entity_cadence",
     "inside_fences",

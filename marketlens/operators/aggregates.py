@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import round_ratio
@@ -117,9 +117,16 @@ def catalog_coverage(catalog: DataFrame, stats: DataFrame, key: str, zero_fill:
     )
 
 
-def conversion_funnel(entities: DataFrame, stages: Mapping[str, Column], by: Sequence) -> DataFrame:
-    """Entities reaching each stage, per segment: one ``count_if`` per stage in a single pass."""
-    return entities.groupBy(*by).agg(*[F.count_if(cond).alias(name) for name, cond in stages.items()])
+def conversion_funnel(entities: DataFrame, stages: Mapping[str, Column], by: Sequence,
+                      sums: Mapping[str, str] | None = None) -> DataFrame:
+    """Entities reaching each stage, per segment: one ``count_if`` per stage in a single pass.
+
+    ``sums`` (output name -> column) adds totals over a segment's entities.
+    """
+    return entities.groupBy(*by).agg(
+        *[F.count_if(cond).alias(name) for name, cond in stages.items()],
+        *[F.sum(col).alias(name) for name, col in (sums or {}).items()],
+    )
 
 
 def share_of_total(grouped: DataFrame, measures: Mapping[str, str], scale: int | None = 2) -> DataFrame:
@@ -143,11 +150,6 @@ def group_mode(col: str) -> Column:
     return F.mode(F.col(col), True)
 
 
-def rank_within(order: Sequence[Column], by: Sequence = ()) -> Column:
-    """``row_number`` over a small aggregated table (months, items of a catalogue)."""
-    return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-
-
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 1 << 20) -> DataFrame:
     """Each row of ``df`` repeated ``count_col`` times (rows with a count below 1 vanish).
 

@@ -83,14 +83,15 @@ def unit_price_profile(df: DataFrame, price: str, size: str, by: Sequence, media
 
 
 def seasonal_profile(df: DataFrame, day: str | Column, metrics: Mapping[str, Column] | None = None,
-                     offset_days: str | Column | None = None, count_col: str = "count_advert",
+                     offset_days: str | Column | None = None, count: Column | None = None, count_col: str = "count_advert",
                      share_col: str = "share_advert", rank_col: str = "rank_month") -> DataFrame:
     """Month-of-year profile of ``day`` (plus ``offset_days``, rounded whole, halves to even, if given).
 
     One row per month 1 to 12 that has rows: ``number_month``, the row count,
     its exact share of all rows (2 places), each metric in ``metrics``
     (output name -> aggregate Column) and the month's rank by count (ties to
-    the earlier month).  The result has at most 12 rows, so the share total
+    the earlier month).  ``count`` replaces the row count where ``df`` is
+    aggregated already.  The result has at most 12 rows, so the share total
     and the rank are windows over that small table.
     """
     d = F.col(day) if isinstance(day, str) else day
@@ -99,7 +100,7 @@ def seasonal_profile(df: DataFrame, day: str | Column, metrics: Mapping[str, Col
         d = F.date_add(d, F.bround(off, 0).cast("int"))
     metrics = dict(metrics or {})
     per_month = df.groupBy(F.month(d).cast("int").alias("number_month")).agg(
-        F.count(F.lit(1)).alias(count_col), *[agg.alias(name) for name, agg in metrics.items()]
+        (F.count(F.lit(1)) if count is None else count).alias(count_col), *[agg.alias(name) for name, agg in metrics.items()]
     )
     every = Window.partitionBy()
     return per_month.select(

@@ -22,9 +22,14 @@ from marketlens.functions import (
 from marketlens.operators import (
     numeric_profile,
     catalog_coverage,
+    condition_share,
+    conversion_funnel,
     entity_cadence,
     equal_count_tiers,
+    flag_rate,
     item_penetration,
+    per_entity_activity,
+    per_entity_totals,
 )
 
 
@@ -40,9 +45,7 @@ def dated_sales(purchases: DataFrame) -> DataFrame:
 
 def per_player_sales(purchases: DataFrame) -> DataFrame:
     """One row per buyer: ``purchases`` (sales) and ``spend`` (their amount)."""
-    return sales(purchases).groupBy("id").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("spend")
-    )
+    return per_entity_totals(sales(purchases), "id", "amount", events_col="purchases", value_col="spend")
 
 
 # --------------------------------------------------------------------- payers
@@ -52,11 +55,7 @@ def payer_share(players: DataFrame) -> DataFrame:
 
     The share is the mean of the non-NULL flags, unrounded.
     """
-    return players.agg(
-        F.count(F.lit(1)).alias("total_users"),
-        F.sum("payer").cast("long").alias("count_payer"),
-        F.avg(F.col("payer").cast("double")).alias("share_payer_users"),
-    )
+    return flag_rate(players, "payer", population="total_users", flagged="count_payer", rate="share_payer_users")
 
 
 def payer_share_by_race(players: DataFrame, races: DataFrame) -> DataFrame:
@@ -105,11 +104,7 @@ def purchase_stats(purchases: DataFrame) -> DataFrame:
 
 def zero_purchases(purchases: DataFrame) -> DataFrame:
     """Zero-cost purchases and their share of rows with a known amount (exactly one row)."""
-    agg = purchases.agg(
-        F.count_if(F.col("amount") == 0).alias("zero_amount"),
-        F.count("amount").alias("_known"),
-    )
-    return agg.select("zero_amount", round_ratio("zero_amount", "_known", 5).alias("share_zero_amount"))
+    return condition_share(purchases, F.col("amount") == 0, "amount", matched="zero_amount", share="share_zero_amount", scale=5)
 
 
 def payer_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -125,16 +120,12 @@ def payer_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
 def payer_activity_of_totals(players: DataFrame, per_player_totals: DataFrame) -> DataFrame:
     """``payer_activity`` from one row per buyer id with its ``purchases`` and ``spend``."""
     per_player = per_player_totals.join(players.select("id", "payer"), "id", "inner")
-    agg = per_player.groupBy("payer").agg(
-        F.count(F.lit(1)).alias("count_users"),
-        F.sum("purchases").alias("_sales"),
-        F.sum("spend").alias("_spend"),
-    )
-    return agg.select(
+    activity = per_entity_activity(per_player, ["payer"], entities="count_users", events_col="purchases", value_col="spend")
+    return activity.select(
         label_values("payer", PAYER_LABELS).alias("payer"),
         "count_users",
-        round_ratio("_sales", "count_users", 2).alias("avg_count_per_user"),
-        round_ratio("_spend", "count_users", 2).alias("avg_sum_per_user"),
+        F.col("purchases_per_entity").alias("avg_count_per_user"),
+        F.col("spend_per_entity").alias("avg_sum_per_user"),
     )
 
 
@@ -169,13 +160,12 @@ def race_funnel(players: DataFrame, purchases: DataFrame, per_player: DataFrame
         per_player = per_player_sales(purchases)
     joined = players.select("id", "payer", "race_id").join(per_player, "id", "left")
     is_buyer = F.col("purchases").isNotNull()
-    return joined.groupBy("race_id").agg(
-        F.count(F.lit(1)).alias("count_total_id"),
-        F.count_if(is_buyer).alias("count_users_buy_item"),
-        F.count_if(is_buyer & (F.col("payer") == 1)).alias("count_payer_buyers"),
-        F.sum("purchases").alias("_sales"),
-        F.sum("spend").alias("_spend"),
-    )
+    stages = {
+        "count_total_id": F.lit(True),
+        "count_users_buy_item": is_buyer,
+        "count_payer_buyers": is_buyer & (F.col("payer") == 1),
+    }
+    return conversion_funnel(joined, stages, ["race_id"], sums={"_sales": "purchases", "_spend": "spend"})
 
 
 def _funnel_ratios() -> list:

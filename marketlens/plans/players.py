@@ -10,32 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import month_start, round_ratio, safe_ratio
-from marketlens.operators import top_n_per_group
+from marketlens.operators import flag_rate, per_entity_activity, top_n_per_group
 from marketlens.plans.game import dated_sales, per_player_sales, sales
 
 
 def payer_rate_by_race_id(players: DataFrame, races: DataFrame) -> DataFrame:
     """Players, payers and payer rate per race id, keeping NULL and unknown race ids."""
-    per_id = players.groupBy("race_id").agg(
-        F.count(F.lit(1)).alias("players"),
-        F.sum("payer").cast("long").alias("payers"),
-        F.avg(F.col("payer").cast("double")).alias("payer_rate"),
-    )
+    per_id = flag_rate(players, "payer", ["race_id"], population="players", flagged="payers", rate="payer_rate")
     return per_id.join(races, "race_id", "left").select("race_id", "race", "players", "payers", "payer_rate")
 
 
 def payer_activity_by_race(players: DataFrame, purchases: DataFrame) -> DataFrame:
     """Buyers, sales per buyer and spend per buyer per (race id, payer flag)."""
     per_player = per_player_sales(purchases).join(players.select("id", "payer", "race_id"), "id", "inner")
-    agg = per_player.groupBy("race_id", "payer").agg(
-        F.count(F.lit(1)).alias("count_users"),
-        F.sum("purchases").alias("_sales"),
-        F.sum("spend").alias("_spend"),
-    )
-    return agg.select(
+    activity = per_entity_activity(
+        per_player, ["race_id", "payer"], entities="count_users", events_col="purchases", value_col="spend")
+    return activity.select(
         "race_id", "payer", "count_users",
-        round_ratio("_sales", "count_users", 2).alias("avg_count_per_user"),
-        round_ratio("_spend", "count_users", 2).alias("avg_sum_per_user"),
+        F.col("purchases_per_entity").alias("avg_count_per_user"),
+        F.col("spend_per_entity").alias("avg_sum_per_user"),
     )
 
 

@@ -21,6 +21,7 @@ from marketlens.functions import (
     OBLAST,
     SELLERS_TAG,
     TOWN,
+    month_start,
     region_label,
     removal_day,
     round_even,
@@ -191,13 +192,31 @@ def _seasonal_selection(flats, adverts, place_types, start, end, kind, fences=No
     )
 
 
-def monthly_profile(rows: DataFrame, day) -> DataFrame:
-    """Month-of-year profile: count, exact share, rounded unit-price and area means, rank by count.
+def _posting_and_removal_months(rows: DataFrame) -> DataFrame:
+    """Listings per month of publication and of removal (NULL while on sale), with what their means need.
+
+    A few thousand rows at most.  Both sides of the monthly tables are taken
+    from them, so flats and listings are trimmed and joined once.
+    """
+    unit, area = unit_price(), F.col("total_area")
+    return rows.groupBy(
+        month_start("first_day_exposition").alias("posted"),
+        month_start(removal_day("first_day_exposition", "days_exposition")).alias("removed"),
+    ).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum(unit).alias("units"), F.count(unit).alias("n_units"), F.sum(area).alias("areas"), F.count(area).alias("n_areas"),
+    )
+
+
+def monthly_profile(months: DataFrame, month: str) -> DataFrame:
+    """Month-of-year profile of ``posted`` or ``removed``: count, exact share, rounded unit-price and area means, rank by count.
 
     The result has at most 12 rows, so the share total and the rank are
     windows over that small table.
     """
-    profile = seasonal_profile(rows, day, {"_unit": F.avg(unit_price()), "_area": F.avg("total_area")})
+    means = {name: F.try_divide(F.sum(total), F.sum(n).cast("double"))
+             for name, total, n in (("_unit", "units", "n_units"), ("_area", "areas", "n_areas"))}
+    profile = seasonal_profile(months.where(F.col(month).isNotNull()), month, means, count=F.sum("listings"))
     return profile.select(
         "number_month", "count_advert", "share_advert",
         round_even("_unit").alias("avg_cost_per_square_meter"),
@@ -226,12 +245,9 @@ def listing_seasonality(flats: DataFrame, adverts: DataFrame, place_types: DataF
     halves to even), which may fall after ``end``.  Months seen on one side
     only have NULLs on the other.
     """
-    rows = _seasonal_selection(flats, adverts, place_types, start, end, kind, fences)
-    posting = _side(monthly_profile(rows, F.col("first_day_exposition")), "posting", SELLERS_TAG)
-    removed = rows.where(F.col("days_exposition").isNotNull())
-    removal = _side(
-        monthly_profile(removed, removal_day("first_day_exposition", "days_exposition")), "removal", BUYERS_TAG
-    )
+    months = _posting_and_removal_months(_seasonal_selection(flats, adverts, place_types, start, end, kind, fences))
+    posting = _side(monthly_profile(months, "posted"), "posting", SELLERS_TAG)
+    removal = _side(monthly_profile(months, "removed"), "removal", BUYERS_TAG)
     return posting.join(removal, posting["posting_number_month"] == removal["removal_number_month"], "full")
 
 
@@ -244,9 +260,9 @@ def listing_seasonality_as_written(flats: DataFrame, adverts: DataFrame, place_t
     selected listings that were removed, so those shares can sum past 1.
     ``listing_seasonality`` is the corrected form.
     """
-    rows = _seasonal_selection(flats, adverts, place_types, start, end, kind, fences)
-    profile = monthly_profile(rows, F.col("first_day_exposition"))
-    removed_total = rows.agg(F.count("days_exposition").alias("_removed"))
+    months = _posting_and_removal_months(_seasonal_selection(flats, adverts, place_types, start, end, kind, fences))
+    profile = monthly_profile(months, "posted")
+    removed_total = months.agg(F.coalesce(F.sum(F.when(F.col("removed").isNotNull(), F.col("listings"))), F.lit(0)).alias("_removed"))
     posting = _side(profile, "posting", SELLERS_TAG)
     return attach_row(posting, removed_total).select(
         *posting.columns,

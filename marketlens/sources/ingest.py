@@ -67,23 +67,6 @@ def tag_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def clean_purchases(purchases: DataFrame) -> DataFrame:
-    """Purchases that name a valid day, one output row per such input row.
-
-    Repeated rows stay repeated: the log cannot tell a redelivery from a second
-    purchase.  NULL item codes and amounts, zero and negative amounts are kept.
-    """
-    return (
-        purchases.select("id", valid_day("date").alias("day"), "item_code", "amount", "received_at")
-        .where(F.col("day").isNotNull())
-    )
-
-
-def quarantined_purchases(purchases: DataFrame) -> DataFrame:
-    """Raw purchase rows without a valid day, with the reason."""
-    return tag_purchases(purchases).where(F.col(STATUS) != CLEAN).withColumnRenamed(STATUS, "reason")
-
-
 def write_purchases(purchases: DataFrame, out_dir: str) -> IngestReport:
     """Write clean purchases and the quarantine in one pass; see ``read_clean_purchases``."""
     tag_purchases(purchases).write.mode("errorifexists").partitionBy(STATUS).parquet(out_dir)

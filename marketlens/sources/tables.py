@@ -7,8 +7,6 @@ Parquet scan prunes columns and receives pushed-down filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.schemas import SCHEMAS
@@ -21,43 +19,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-@dataclass(frozen=True)
-class GameTables:
-    """The game subject: players, races, the purchase log and the item catalogue."""
-
-    players: DataFrame
-    races: DataFrame
-    purchases: DataFrame
-    item_catalog: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> "GameTables":
-        return cls(
-            players=read_table(spark, tables_dir, "players"),
-            races=read_table(spark, tables_dir, "races"),
-            purchases=read_table(spark, tables_dir, "purchases"),
-            item_catalog=read_table(spark, tables_dir, "item_catalog"),
-        )
-
-
-@dataclass(frozen=True)
-class RealtyTables:
-    """The listings subject: flats, their sale listings, settlements and settlement kinds."""
-
-    flats: DataFrame
-    adverts: DataFrame
-    cities: DataFrame
-    place_types: DataFrame
-    advert_changes: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> "RealtyTables":
-        return cls(
-            flats=read_table(spark, tables_dir, "flats"),
-            adverts=read_table(spark, tables_dir, "adverts"),
-            cities=read_table(spark, tables_dir, "cities"),
-            place_types=read_table(spark, tables_dir, "place_types"),
-            advert_changes=read_table(spark, tables_dir, "advert_changes"),
-        )
