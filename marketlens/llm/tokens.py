@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import threading
+import time
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +23,8 @@ _WHOLE = re.compile("[\x00\x1c-\x1f]")
 _WHOLE_LED = re.compile(r"[\s\x00](?:(?<![ \n])|\s(?:\s|\Z))")
 #: Words encoded per call; the tokenizer takes longer for each word of a longer text.
 _PER_CALL = 32
+#: After so many seconds without a text a worker forgets its words.
+_IDLE_SECONDS = 4.0
 
 
 def _led_words(text: str) -> list[str]:
@@ -34,26 +38,39 @@ def _spelled(word: str) -> str:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens.
+    """Encodes texts with a tokenizer file of the ``tokenizers`` library, adding no special tokens.
+
+    Where a text itself spells a special token, such as ``<|endoftext|>``, it is
+    that token, as in the library; with ``special_tokens`` off it is plain text.
 
     ``white_space`` says what the tokenizer does with it: ``"dropped"`` before
     words are split, or ``"leading"`` when a space belongs to the word after it
     (byte-level BPE).  ``remembered`` bounds the words kept, in two
-    generations, so that frequent ones survive.
+    generations, so that frequent ones survive.  They serve one task after the
+    other, and are forgotten once no text has come for some seconds: Spark goes
+    on to use its workers for other stages, which need the memory.
     """
 
-    def __init__(self, path: str, white_space: str, remembered: int = 1_200_000):
+    def __init__(self, path: str, white_space: str, remembered: int = 1_200_000, special_tokens: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not special_tokens
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
         self._led = {"dropped": False, "leading": True}[white_space]
         self._between = "\n" if self._led else " \x00 "
         (self._mark,) = self._encode("\n" if self._led else "\x00")
         self._remembered = remembered
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._in_use, self._last_use, self._watch = threading.Lock(), 0.0, None
+
+    def _forget_when_idle(self) -> None:
+        while (left := self._last_use + _IDLE_SECONDS - time.monotonic()) > 0:
+            time.sleep(left)
+        with self._in_use:
+            self._recent, self._older, self._watch = {}, {}, None
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -77,8 +94,17 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        with self._in_use:
+            found = self._encode_all(texts)
+            self._last_use = time.monotonic()
+            if self._watch is None:
+                self._watch = threading.Thread(target=self._forget_when_idle, daemon=True)
+                self._watch.start()
+        return found
+
+    def _encode_all(self, texts: list[str | None]) -> list[bytes]:
         unsafe, cut = (_WHOLE_LED, _led_words) if self._led else (_WHOLE, str.split)
-        whole = [t is not None and unsafe.search(t) is not None for t in texts]
+        whole = [t is not None and (unsafe.search(t) is not None or any(s in t for s in self._special)) for t in texts]
         words = [[] if w or t is None else cut(t) for t, w in zip(texts, whole, strict=True)]
         new = set().union(*words).difference(self._recent)
         if len(self._recent) + len(new) > self._remembered:

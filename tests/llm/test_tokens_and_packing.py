@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import time
 import zlib
 
 import numpy as np
@@ -13,11 +14,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from marketlens.llm import tokens
 from marketlens.llm.packing import match_runs, pack_documents
 from marketlens.llm.token_files import TokenFile, read_token_files, write_token_file, write_token_files
 from marketlens.llm.tokens import WordTokenizer
 
-TEXTS = [None, "", " ", "One two  three\n\n four", "<|endoftext|> it's 12,5 €", "a\x1cb \x00 c", "é è　ß\tx" * 40, "same", "same"]
+TEXTS = [None, "", " ", "One two  three\n\n four", "<|endoftext|> it's 12,5 €", "so <|endoftext|>and<|startoftext|> <|ENDOFTEXT|>", "a\x1cb \x00 c", "é è　ß\tx" * 40, "same", "same"]
 SCHEMA = "doc_id long, text string, part string, length string"
 
 
@@ -25,7 +27,6 @@ SCHEMA = "doc_id long, text string, part string, length string"
 def test_words_encode_like_whole_texts(tokenizers_dir, name, white_space):
     path = os.path.join(tokenizers_dir, name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     ours = WordTokenizer(path, white_space, remembered=50)
 
     @settings(max_examples=150, deadline=None)
@@ -50,7 +51,6 @@ def test_every_token_is_addressable():
 
 def _encoded(tokenizers_dir, name, end_id):
     plain = Tokenizer.from_file(os.path.join(tokenizers_dir, name))
-    plain.encode_special_tokens = True
     return [np.array([*plain.encode(t or "", add_special_tokens=False).ids, end_id], "<u4") for t in TEXTS]
 
 
@@ -107,3 +107,13 @@ def test_runs_are_matched_as_best_fit_decreasing_does(counts):
             for k in range(end - rank):
                 used[first + k] = used.get(first + k, 0) + length
     assert sorted(20 - x for x in used.values()) == sorted(gaps)
+
+
+def test_words_are_forgotten_once_no_text_comes(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 0.2)
+    encoder = tokens.WordTokenizer(f"{tokenizers_dir}/word_bpe_49k.json", "dropped")
+    first = encoder.encode(["one two three"])
+    assert encoder._recent
+    time.sleep(0.6)
+    assert not encoder._recent and not encoder._older
+    assert encoder.encode(["one two three"]) == first
