@@ -22,6 +22,8 @@ equal rows count once; other columns are kept, whatever their names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,9 @@ _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*
 SAMPLES, BAND = 24, 3
 #: Texts are copies when they have this share of their samples in common.
 ALIKE = 0.5
-#: Where a text is cut into pieces: white space after an "e" or anything but a small letter, so an edit changes one piece.
-_BREAK = r"[^a-df-z\s]\s+"
+#: A text is cut into pieces after these, so an edit changes one piece; plain text, since a pattern takes ten times as long.
+_PIECE_ENDS = ("e ", ". ", ", ", "\n", *(f"{digit} " for digit in range(10)))
+_CUT = "\x01"
 
 
 def _row_key() -> Column:
@@ -75,7 +78,8 @@ def find_copies(docs: DataFrame, folder: str) -> DataFrame:
     them in common.  In each band texts are compared with the first one only,
     which keeps large groups linear.
     """
-    pieces = F.transform(F.split("text", _BREAK), lambda piece: F.xxhash64(piece))
+    marked = reduce(lambda text, end: F.replace(text, F.lit(end), F.lit(_CUT)), _PIECE_ENDS, F.col("text"))
+    pieces = F.transform(F.split(marked, _CUT), lambda piece: F.xxhash64(piece))
     samples = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
         _text_key().alias("text_key"), F.slice(F.sort_array(F.array_distinct(pieces)), 1, SAMPLES).alias("samples"))
     samples = commit_table(samples.groupBy("text_key").agg(F.first("samples").alias("samples")), f"{folder}/samples")
@@ -135,10 +139,11 @@ def find_recurring_lines(docs: DataFrame, folder: str, documents: int = 3) -> Da
 def drop_recurring_lines(docs: DataFrame, folder: str, documents: int = 3) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_dropped_lines``."""
     found = commit_table(find_recurring_lines(docs, folder, documents), f"{folder}/dropped")
-    found = found.select(F.col("row").alias("_row"), F.col("lines").alias("_drop"))
-    joined = docs.withColumn("_row", _row_key()).join(found.hint("merge"), "_row", "left").withColumn("_lines", F.split("text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
-    text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_dropped_lines")]
-    return joined.withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(text)).select(
-        *others, "text", F.coalesce(F.array_size("_drop"), F.lit(0)).alias("n_dropped_lines"))
+    held = docs.select(_row_key().alias("row"), F.struct("*").alias("doc"), "text", F.split("text", "\n").alias("all"))
+    joined = held.join(found.hint("merge"), "row", "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), "lines")
+    text = F.array_join(F.transform(kept, lambda i: F.get("all", i)), "\n")
+    others = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("text", "n_dropped_lines")]
+    return joined.select(
+        "doc", F.when(F.col("lines").isNull(), F.col("text")).otherwise(text).alias("text"),
+        F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_dropped_lines")).select(*others, "text", "n_dropped_lines")

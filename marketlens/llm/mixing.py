@@ -169,6 +169,7 @@ def mix_sources(docs: DataFrame, folder: str, weights: Sequence[float] = (1, 2,
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """``docs`` with each row repeated by its copies in ``mixed``; rows that share an id share its copies."""
-    copies = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    held = docs.select("doc_id", F.struct("*").alias("doc"))
+    joined = held.join(copies, held["doc_id"].eqNullSafe(copies["doc_id"]))
+    return joined.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -173,3 +173,14 @@ def test_near_vectors_equal_brute_force(spark, folder):
     for _ in range(len(unit)):
         groups = np.minimum(groups, np.where(hits, groups[None, :], len(unit)).min(1))
     assert [r.component_id for r in rows][:len(unit)] == groups.tolist()
+
+
+def test_columns_may_have_any_name(spark, folder):
+    names = ["row", "_row", "_drop", "lines", "all", "doc", "copies", "_copies"]
+    texts = [f"{_words(30, k)}\nall of these pages end like this" for k in range(4)]
+    docs = spark.createDataFrame([(k, t, *names) for k, t in enumerate(texts)], ["doc_id", "text", *names])
+    dropped = line_templates.drop_recurring_lines(docs, folder)
+    assert {tuple(r[n] for n in names) for r in dropped.collect()} == {tuple(names)} and dropped.agg({"n_dropped_lines": "sum"}).first()[0] == 4
+    mixed = spark.createDataFrame([(0, 2), (1, 0), (2, 1)], "doc_id long, copies long")
+    repeated = mixing.repeat_documents(docs, mixed)
+    assert repeated.columns == docs.columns and sorted(r.doc_id for r in repeated.collect()) == [0, 0, 2]
