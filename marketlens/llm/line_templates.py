@@ -2,10 +2,11 @@
 
 A line goes down the tree by its number of tokens and its leading tokens.  A
 token with a digit is a variable field from the start.  At the leaf the rest of
-the line is generalised: it is cut into ``FIELDS`` equal fields, and besides
-the whole line each form with one field left open is a template.  Lines that
-differ in one field thus share a template, and a template found in enough
-documents marks its lines as boilerplate, which is dropped.
+the line is generalised: it is cut into ``FIELDS`` equal fields, and each form
+with two of them left open is a template; in a line of fewer than ``LONG``
+tokens one field is open.  Lines that differ in those fields thus share a
+template, and a template found in enough documents marks its lines as
+boilerplate, which is dropped.
 
 Copies of a text, edited ones included, count as one document: a line that only
 they have is no boilerplate.  Copies are found by what their texts share, not
@@ -23,6 +24,7 @@ equal rows count once; other columns are kept, whatever their names.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ from marketlens.llm.joins import join_spread
 #: Leading tokens that lead to a leaf, and fields of the rest of a line.
 DEPTH = 2
 FIELDS = 4
+#: Tokens from which on a line may vary in two fields; what stays fixed is then at least half of it.
+LONG = 12
 #: A token that has a digit, read once from its start.
 _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 #: Samples of a text's pieces, and how many of them in a row make two texts candidates for copies.
@@ -53,22 +57,26 @@ def _text_key() -> Column:
     return F.xxhash64("text")
 
 
-def _templates(line: str, size: Column) -> Column:
-    """Hashes of the whole line and of its forms with one field open; ``line`` has single spaces between its tokens."""
-    width = F.ceil((size - DEPTH) / F.lit(FIELDS)).cast("int")
-    open_forms = []
-    for k in range(FIELDS):
-        start = F.lit(DEPTH) + width * k
-        after = F.greatest(size - start - width, F.lit(0))
-        form = F.xxhash64(size, F.lit(k), _leading(line, start), _leading(line, -after))
-        open_forms.append(F.when(start < size, form))
-    whole = F.array(F.xxhash64(size, F.lit(-1), F.col(line)))
-    return F.when(size < DEPTH + FIELDS, whole).otherwise(F.array_compact(F.concat(whole, F.array(*open_forms))))
+def _fields(line: str, size: Column) -> list[Column]:
+    """Hashes of a line's leading tokens and of its fields; ``line`` has single spaces between its tokens."""
+    ends = [F.lit(DEPTH) + F.floor(F.greatest(size - DEPTH, F.lit(0)) * k / F.lit(FIELDS)).cast("int") for k in range(FIELDS + 1)]
+    fields = [_tokens(_tokens(F.col(line), end), start - end) for start, end in zip(ends, ends[1:])]
+    return [F.xxhash64(part) for part in (_tokens(F.col(line), F.lit(DEPTH)), *fields)]
 
 
-def _leading(line: str, tokens: Column) -> Column:
+def _tokens(line: Column, number: Column) -> Column:
     """The first tokens of a line, or the last ones where the number is negative."""
-    return F.call_function("substring_index", F.col(line), F.lit(" "), tokens)
+    return F.call_function("substring_index", line, F.lit(" "), number)
+
+
+def _templates(size: Column, lead: str, fields: list[str]) -> Column:
+    """Hashes of a line's forms with fields open; equal lines share them all, so the whole line needs none of its own."""
+
+    def forms(n_open: int) -> Column:
+        fixed = combinations(range(FIELDS), FIELDS - n_open)
+        return F.array(*(F.xxhash64(size, F.lit(str(kept)), lead, *(fields[k] for k in kept)) for kept in fixed))
+
+    return F.when(size >= LONG, forms(2)).when(size >= DEPTH + FIELDS, forms(1)).otherwise(forms(0))
 
 
 def find_copies(docs: DataFrame, folder: str) -> DataFrame:
@@ -112,7 +120,10 @@ def parse_lines(docs: DataFrame) -> DataFrame:
     fields = F.regexp_count("_masked", F.lit(r"(?<!\S)<\*>(?!\S)"))
     worded = F.when(fields * 2 <= F.col("n_tokens"), F.col("_masked")).otherwise(line)
     lines = lines.select("row", "text_key", "line_no", "n_tokens", worded.alias("_line"))
-    return lines.select("row", "text_key", "line_no", _templates("_line", F.col("n_tokens")).alias("templates"))
+    names = ["_lead", *(f"_field{k}" for k in range(FIELDS))]
+    hashes = [part.alias(name) for part, name in zip(_fields("_line", F.col("n_tokens")), names)]
+    lines = lines.select("row", "text_key", "line_no", "n_tokens", *hashes)
+    return lines.select("row", "text_key", "line_no", _templates(F.col("n_tokens"), names[0], names[1:]).alias("templates"))
 
 
 def _token_count(line: Column) -> Column:

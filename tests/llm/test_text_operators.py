@@ -7,6 +7,7 @@ import hashlib
 import io
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -75,6 +76,37 @@ def test_recurring_templates_go_and_copies_stay_whole(spark, folder):
     assert rows[0].source == "s" and rows[0].n_dropped_lines == 1
 
 
+def test_lines_that_vary_in_two_fields_go(spark, folder):
+    posts = [("Ann", "Oslo"), ("Bo", "Rome"), ("Cy", "Bonn"), ("Di", "Lyon"), ("Ed", "Kyiv")]  # made-up names
+    own = [_words(90, k) for k in range(5)]
+    texts = [f"{x}\nPosted by {name} in the {place} office under the general site terms" for x, (name, place) in zip(own, posts)]
+    rows = line_templates.drop_recurring_lines(_docs(spark, texts), folder).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == own
+
+
+def _line_forms(line):
+    tokens = line.split()
+    ends = [2 + (len(tokens) - 2) * k // 4 for k in range(5)]
+    for opened in combinations(range(4), 2 if len(tokens) >= 12 else 1 if len(tokens) >= 6 else 0):
+        hidden = {at for k in opened for at in range(ends[k], ends[k + 1])}
+        yield len(tokens), opened, tuple(t for at, t in enumerate(tokens) if at not in hidden)
+
+
+def test_dropped_lines_equal_brute_force(spark, folder):
+    random, pages = np.random.default_rng(0), []
+    for k in range(12):  # each page varies the same lines of 1 to 30 tokens in up to three places
+        lines = [[f"{chr(97 + n % 26)}{chr(97 + at % 26)}" for at in range(n)] for n in (1, 2, 3, 5, 6, 9, 11, 12, 13, 17, 30)]
+        for line in lines:
+            for at in random.integers(0, len(line), random.integers(0, 4)):
+                line[at] = f"x{chr(97 + k)}"
+        pages.append([_words(200, k), *map(" ".join, lines)])
+    found = Counter(form for page in pages for form in {f for line in page[1:] for f in _line_forms(line)})
+    kept = [[page[0], *(x for x in page[1:] if all(found[f] < 3 for f in _line_forms(x)))] for page in pages]
+    rows = line_templates.drop_recurring_lines(_docs(spark, ["\n".join(p) for p in pages]), folder).orderBy("doc_id").collect()
+    assert [r.text.split("\n") for r in rows] == kept
+    assert 12 < sum(map(len, kept)) < sum(map(len, pages))
+
+
 def test_lines_that_only_edited_copies_share_stay(spark, folder):
     shared, texts = _words(60, 1), []
     for k in range(4):  # each copy has a word of its own in every other line
