@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.files import commit_table
+from marketlens.llm.joins import join_hot
 
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    """Per node: the smallest of itself and its neighbours in (node, other)."""
-    return links.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
+def _smallest_neighbour(links: DataFrame, path: str) -> DataFrame:
+    """Per node: the smallest of itself and its neighbours in (node, other), and how many neighbours it has."""
+    return commit_table(links.groupBy("node").agg(
+        F.least("node", F.min("other")).alias("root"), F.count("*").alias("uses")), path)
 
 
 def _settled(edges: DataFrame) -> bool:
@@ -27,20 +29,21 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     Alternates two steps until each node is linked to its root alone: each node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones.  The number
     of rounds grows with the logarithm of the longest chain.  Only nodes'
-    smallest neighbours are joined back, so a hub's links stay spread over
-    tasks by Spark's handling of skewed joins.
+    smallest neighbours are joined back, and a hub's links are dealt over many
+    tasks for that.
     """
     larger = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     edges, turn = commit_table(larger.where("node != other").distinct(), f"{folder}/links"), 0
     while not _settled(edges):
+        step = f"{folder}/turn={turn}"
         both = edges.union(edges.select("other", "node"))
-        edges = both.join(_smallest_neighbour(both), "node").where("other > node").select(
-            F.col("other").alias("node"), F.col("root").alias("other"))
-        edges = edges.where("node != other").distinct()
-        roots = _smallest_neighbour(edges)
-        edges = edges.join(roots, "node").select(F.col("other").alias("node"), F.col("root").alias("other")).union(
-            roots.select("node", F.col("root").alias("other")))
-        edges = commit_table(edges.where("node != other").distinct(), f"{folder}/turn={turn}")
+        rooted = join_hot(both, _smallest_neighbour(both, f"{step}/neighbours"), ["node"], "uses", "other")
+        edges = rooted.where("other > node").select(F.col("other").alias("node"), F.col("root").alias("other"))
+        edges = commit_table(edges.where("node != other").distinct(), f"{step}/larger")
+        roots = _smallest_neighbour(edges, f"{step}/roots")
+        edges = join_hot(edges, roots, ["node"], "uses", "other").select(
+            F.col("other").alias("node"), F.col("root").alias("other")).union(roots.select("node", F.col("root").alias("other")))
+        edges = commit_table(edges.where("node != other").distinct(), f"{step}/links")
         turn += 1
     ends = edges.select("node", F.col("other").alias("component"))
     return ends.union(edges.select(F.col("other"), F.col("other")).distinct())

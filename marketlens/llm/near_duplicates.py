@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, spanning_links
 from marketlens.llm.files import commit_table
-from marketlens.llm.joins import join_spread
+from marketlens.llm.joins import join_hot, join_spread
 from marketlens.llm.word_hashes import hash_words, joined_bytes, mixed
 
 SHINGLE = 5
@@ -195,20 +195,22 @@ def overlap_table(some: list[str], others: list[str], columns: int = 8192) -> np
     return both / np.maximum(sizes - both, 1)
 
 
-def _links_in_bands(shared: DataFrame, of: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links_in_bands(members: DataFrame, pivots: DataFrame, of: DataFrame, texts: DataFrame, similarity: float,
+                    folder: str) -> DataFrame:
     """Links of members that are apart from their band's first document, with all members of the band.
 
     Both sides come in blocks, so a large band is many tasks; a block returns
     links that span its groups, not all pairs.
     """
-    named = shared.where("n > 2").join(of, "doc_id", "left").select(
-        "band", "doc_id", "pivot", "n", F.coalesce("component", "doc_id").alias("component"))
-    main = of.select(F.col("doc_id").alias("pivot"), F.col("component").alias("_main"))
-    named = named.join(main, "pivot", "left").withColumn("apart", F.col("component") != F.coalesce("_main", "pivot"))
+    main = of.select(F.col("doc_id").alias("pivot"), F.col("component").alias("main"))
+    mains = pivots.where("n > 2").join(main, "pivot", "left").select("band", "n", F.coalesce("main", "pivot").alias("main"))
+    named = join_hot(members.select("band", "doc_id"), commit_table(mains, f"{folder}/mains"), ["band"], "n", "doc_id")
+    apart = F.coalesce("component", "doc_id") != F.col("main")
+    named = commit_table(named.join(of, "doc_id", "left").select("band", "doc_id", apart.alias("apart")), f"{folder}/apart")
     blocks = named.groupBy("band").agg(
-        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_all"),
+        F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_all"),
         F.ceil(F.count(F.when(F.col("apart"), 1)) / BLOCK_ROWS).cast("int").alias("_apart")).where("_apart > 0")
-    rows = named.join(blocks, "band").join(texts, "doc_id")
+    rows = join_hot(named, commit_table(blocks, f"{folder}/blocks"), ["band"], "n", "doc_id").join(texts, "doc_id")
     own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     columns = [F.col(c).alias(c) for c in ("band", "m", "v", "doc_id", "text")]
@@ -240,20 +242,21 @@ def find_near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8)
     firsts = signed.join(copies.select("content", F.col("first").alias("doc_id")), ["content", "doc_id"], "left_semi")
     firsts = firsts.dropDuplicates(["doc_id", "content"])
     keyed = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = keyed.join(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
-    shared = commit_table(shared, f"{folder}/shared")
+    bands = commit_table(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/bands")
+    shared = commit_table(join_hot(keyed, bands, ["band"], "n", "doc_id"), f"{folder}/shared")
     # In each band the document that meets most others over all bands comes first: the likely origin of the copies.
     met = commit_table(shared.groupBy("doc_id").agg(F.sum("n").alias("met")), f"{folder}/met")
     first = F.min(F.struct((-F.col("met")).alias("met"), "doc_id"))
-    pivots = shared.join(met, "doc_id").groupBy("band").agg(first.alias("first")).select("band", F.col("first.doc_id").alias("pivot"))
-    members = commit_table(shared.join(pivots, "band"), f"{folder}/members")
+    pivots = shared.join(met, "doc_id").groupBy("band").agg(first.alias("first"), F.count("*").alias("n"))
+    pivots = commit_table(pivots.select("band", "n", F.col("first.doc_id").alias("pivot")), f"{folder}/pivots")
+    members = commit_table(join_hot(shared.drop("n"), pivots, ["band"], "n", "doc_id"), f"{folder}/members")
     texts = commit_table(docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi"), f"{folder}/texts")
 
     pairs = members.where("doc_id != pivot").select(
         F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
     links = commit_table(_linked(pairs, texts, similarity), f"{folder}/links=first")
     of = connected_components(links, f"{folder}/groups=first").withColumnRenamed("node", "doc_id")
-    more = commit_table(_links_in_bands(members, of, texts, similarity), f"{folder}/links=band")
+    more = commit_table(_links_in_bands(members, pivots, of, texts, similarity, folder), f"{folder}/links=band")
     of = connected_components(links.union(more), f"{folder}/groups=all").withColumnRenamed("node", "doc_id")
     classes = copies.join(of.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "content", "first", "n", F.coalesce("component", "first").alias("class_id"))

@@ -130,7 +130,8 @@ def pack_documents(docs: DataFrame, folder: str, tokenizer_path: str, end_id: in
                 [*columns, pa.array(found[:, 2] + rank - found[:, 1]), pa.array(found[:, 3])],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
-    ranked = pieces.join(runs.drop("n"), ["length", "part"]).select(
+    # One row per length and task: it grows with the tasks, so it is merged, not broadcast.
+    ranked = pieces.join(runs.drop("n").hint("merge"), ["length", "part"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("place")).alias("rank"))
     return ranked.mapInArrow(
         place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

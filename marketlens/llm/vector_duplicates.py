@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, spanning_links
 from marketlens.llm.files import commit_table
-from marketlens.llm.joins import join_spread
+from marketlens.llm.joins import join_hot, join_spread
 
 #: Vectors per side of a block, and vectors that a cell should have.
 BLOCK_ROWS = 1024
@@ -128,9 +128,10 @@ def find_near_vectors(table: DataFrame, folder: str, similarity: float = 0.98, s
         assign, "vec_id long, space string, unit binary, copies long, cell long, home boolean")
     placed = commit_table(placed, f"{folder}/placed")
     blocks = placed.groupBy("space", "cell").agg(
+        F.count("*").alias("_uses"),
         F.ceil(F.count(F.when(F.col("home"), 1)) / BLOCK_ROWS).cast("int").alias("_homes"),
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_visits")).where("_homes > 0")
-    keyed = placed.join(blocks, ["space", "cell"])
+    keyed = join_hot(placed, commit_table(blocks, f"{folder}/blocks"), ["space", "cell"], "_uses", "vec_id")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     members = keyed.where("home").withColumn("m", own("_homes")).withColumn("v", every("_visits"))
