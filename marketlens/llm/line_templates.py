@@ -47,6 +47,12 @@ ALIKE = 0.5
 #: A text is cut into pieces after these, so an edit changes one piece; plain text, since a pattern takes ten times as long.
 _PIECE_ENDS = ("e ", ". ", ", ", "\n", *(f"{digit} " for digit in range(10)))
 _CUT = "\x01"
+#: White space between tokens, besides the space.
+_OTHER_SPACES = "\t\n\x0b\x0c\r"
+
+
+def _has_token(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" " + _OTHER_SPACES)) != ""
 
 
 def _row_key() -> Column:
@@ -57,16 +63,14 @@ def _text_key() -> Column:
     return F.xxhash64("text")
 
 
-def _fields(line: str, size: Column) -> list[Column]:
-    """Hashes of a line's leading tokens and of its fields; ``line`` has single spaces between its tokens."""
-    ends = [F.lit(DEPTH) + F.floor(F.greatest(size - DEPTH, F.lit(0)) * k / F.lit(FIELDS)).cast("int") for k in range(FIELDS + 1)]
-    fields = [_tokens(_tokens(F.col(line), end), start - end) for start, end in zip(ends, ends[1:])]
-    return [F.xxhash64(part) for part in (_tokens(F.col(line), F.lit(DEPTH)), *fields)]
+def _end(field: int) -> Column:
+    """How many tokens of a line lie up to the end of a field, counted from 1."""
+    return F.lit(DEPTH) + F.floor(F.greatest(F.col("n_tokens") - DEPTH, F.lit(0)) * field / F.lit(FIELDS)).cast("int")
 
 
-def _tokens(line: Column, number: Column) -> Column:
+def _tokens(line: str, number: Column) -> Column:
     """The first tokens of a line, or the last ones where the number is negative."""
-    return F.call_function("substring_index", line, F.lit(" "), number)
+    return F.call_function("substring_index", F.col(line), F.lit(" "), number)
 
 
 def _templates(size: Column, lead: str, fields: list[str]) -> Column:
@@ -86,9 +90,11 @@ def find_copies(docs: DataFrame, folder: str) -> DataFrame:
     them in common.  In each band texts are compared with the first one only,
     which keeps large groups linear.
     """
-    marked = reduce(lambda text, end: F.replace(text, F.lit(end), F.lit(_CUT)), _PIECE_ENDS, F.col("text"))
+    # Looking for an end is quicker than replacing it, and most texts lack most of them.
+    mark = lambda text, end: F.when(F.contains(text, end), F.replace(text, end, F.lit(_CUT))).otherwise(text)
+    marked = F.aggregate(F.array(*map(F.lit, _PIECE_ENDS)), F.col("text"), mark)
     pieces = F.transform(F.split(marked, _CUT), lambda piece: F.xxhash64(piece))
-    samples = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+    samples = docs.where(_has_token(F.col("text"))).select(
         _text_key().alias("text_key"), F.slice(F.sort_array(F.array_distinct(pieces)), 1, SAMPLES).alias("samples"))
     samples = commit_table(samples.groupBy("text_key").agg(F.first("samples").alias("samples")), f"{folder}/samples")
     starts = F.sequence(F.lit(1), F.greatest(F.size("samples") - BAND + 1, F.lit(1)))
@@ -107,23 +113,29 @@ def find_copies(docs: DataFrame, folder: str) -> DataFrame:
 
 def parse_lines(docs: DataFrame) -> DataFrame:
     """(row, text_key, line_no, templates) of every line of ``docs`` (doc_id, text) that has a token."""
-    lines = docs.select(_row_key().alias("row"), _text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
-    lines = lines.where(F.col("_line").rlike(r"[^\x20\x09-\x0D]"))
+    texts = docs.select(_row_key().alias("row"), _text_key().alias("text_key"), F.split("text", "\n").alias("_lines"))
+    lines = texts.select("row", "text_key", F.posexplode("_lines").alias("line_no", "_line"))
+    lines = lines.where(_has_token(F.col("_line")))
     # Few lines have a digit or other white space than single spaces; only those take the slow expressions.
     line = F.col("_line")
-    odd = line.startswith(" ") | line.endswith(" ") | line.contains("  ") | line.rlike(r"[\x09-\x0D]")
+    odd = reduce(Column.__or__, map(line.contains, ("  ", *_OTHER_SPACES)), line.startswith(" ") | line.endswith(" "))
     plain = F.when(odd, F.btrim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))).otherwise(line)
     lines = lines.select("row", "text_key", "line_no", plain.alias("_line"))
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _WITH_DIGIT, "<*>"))
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _WITH_DIGIT, "<*>"))  # null without a digit
     lines = lines.select("row", "text_key", "line_no", "_line", _token_count(line).alias("n_tokens"), masked.alias("_masked"))
     # A line of mostly variable fields, such as a row of numbers, is no template and stays as it is.
     fields = F.regexp_count("_masked", F.lit(r"(?<!\S)<\*>(?!\S)"))
     worded = F.when(fields * 2 <= F.col("n_tokens"), F.col("_masked")).otherwise(line)
     lines = lines.select("row", "text_key", "line_no", "n_tokens", worded.alias("_line"))
-    names = ["_lead", *(f"_field{k}" for k in range(FIELDS))]
-    hashes = [part.alias(name) for part, name in zip(_fields("_line", F.col("n_tokens")), names)]
-    lines = lines.select("row", "text_key", "line_no", "n_tokens", *hashes)
-    return lines.select("row", "text_key", "line_no", _templates(F.col("n_tokens"), names[0], names[1:]).alias("templates"))
+    # Tokens are counted from an end of the string each time, so fields are cut from halves; the first takes the leading tokens along.
+    size, keys = F.col("n_tokens"), ("row", "text_key", "line_no", "n_tokens")
+    lines = lines.select(*keys, _tokens("_line", F.lit(DEPTH)).alias("_lead"),
+                         _tokens("_line", _end(2)).alias("_left"), _tokens("_line", _end(2) - size).alias("_right"))
+    fields = (_tokens("_left", _end(1)), _tokens("_left", _end(1) - _end(2)),
+              _tokens("_right", _end(3) - _end(2)), _tokens("_right", _end(3) - size))
+    names = [f"_field{k}" for k in range(FIELDS)]
+    lines = lines.select(*keys, "_lead", *(F.xxhash64(part).alias(name) for part, name in zip(fields, names)))
+    return lines.select("row", "text_key", "line_no", _templates(size, "_lead", names).alias("templates"))
 
 
 def _token_count(line: Column) -> Column:
