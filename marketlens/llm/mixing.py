@@ -100,7 +100,7 @@ def _whole(row: list) -> bool:
 
 
 def _round_groups(state: DataFrame) -> DataFrame:
-    """One level of the tree: every (source, bucket) group rounded in id order."""
+    """One level of the tree: every (source, bucket) group rounded, large documents first, so that a small one is left over."""
 
     def rounded(batches):
         def rows():
@@ -118,7 +118,7 @@ def _round_groups(state: DataFrame) -> DataFrame:
             yield _batch(out)
 
     keys = ["source_key", "bucket"]
-    ordered = state.repartition(*keys).sortWithinPartitions(*keys, "doc_id", "size")
+    ordered = state.repartition(*keys).sortWithinPartitions(*keys, F.desc("size"), "doc_id")
     return ordered.select("source_key", "bucket", "doc_id", "size", "chance", "luck").mapInArrow(rounded, _STATE)
 
 
