@@ -10,7 +10,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from marketlens.plans import item_offers, reference_sql
+from marketlens.plans import comparables, item_offers, reference_sql
 from marketlens.plans.comparables import comparable_listings
 from marketlens.plans.price_breaks import cut_into_runs, price_level_breaks
 from marketlens.sources import read_table
@@ -73,3 +73,28 @@ def test_matches_among_many_flats_alike(spark):
     found = comparable_listings(adverts, flats, spark.createDataFrame([(1, "A")], CITIES)).orderBy("id", "match_rank").collect()
     assert [tuple(r) for r in found if r.id == 7] == [(7, n + 1, n, 0.0, 1.0 + n) for n in range(5)]
     assert [(r.match_id, r.distance) for r in found if r.id == 60] == [(61, 1.0), (0, 25.0), (1, 25.0), (2, 25.0), (3, 25.0)]
+
+
+def test_flats_close_together_are_compared_in_small_blocks(spark, monkeypatch):
+    """Among 900 made-up flats of nearly one size, those on sale meet few of the sold ones and still find the nearest."""
+    rng = np.random.default_rng(5)
+    size, day, on_sale = np.round(rng.uniform(50, 52, 900), 2), rng.integers(0, 60, 900), rng.random(900) < 0.1
+    first = datetime.date(2018, 1, 1)
+    flats = spark.createDataFrame([(k, 1, 1, float(a), 2, 0, 2.7, 9, 1, 0, 0, 0, 0) for k, a in enumerate(size)], FLATS)
+    adverts = spark.createDataFrame(
+        [(k, first + datetime.timedelta(int(d)), None if s else 10.0, 1.0 + k) for k, (d, s) in enumerate(zip(day, on_sale))], ADVERTS)
+    met = []
+    in_reach = comparables.blocks_in_reach
+    monkeypatch.setattr(comparables, "blocks_in_reach", lambda searches, sold: met.extend([in_reach(searches, sold), sold]) or met[0])
+    found = comparable_listings(adverts, flats, spark.createDataFrame([(1, "A")], CITIES), block=20).collect()
+
+    sold = np.flatnonzero(~on_sale)
+    for k in np.flatnonzero(on_sale):
+        distance = np.round(np.hypot((size[sold] - size[k]) / 10, (day[sold] - day[k]) / 365), 6)
+        nearest = sorted(zip(distance, sold))[:5]
+        mine = sorted((r.match_rank, r.match_id) for r in found if r.id == k)
+        assert mine == [(n + 1, s) for n, (_, s) in enumerate(nearest)]
+    blocks = {r.block: r["count"] for r in met[1].groupBy("block").count().collect()}
+    assert min(blocks.values()) >= 20 and max(blocks.values()) < 40
+    compared = sum(blocks[r.block] for r in met[0].collect())
+    assert compared < 0.3 * len(sold) * on_sale.sum()
