@@ -20,6 +20,9 @@ from marketlens.operators import (
 )
 from marketlens.plans.game import dated_sales, per_player_sales, sales
 
+#: Rows of the log that one task compares with each other.
+ROWS_AT_ONCE = 500_000
+
 
 def amount_profile_by_item(purchases: DataFrame) -> DataFrame:
     """Amount statistics per item code (NULL code its own row), over every row.
@@ -185,16 +188,23 @@ def micro_purchases(purchases: DataFrame, micro_limit: float = 1.00) -> DataFram
     )
 
 
+def dealt_out(purchases: DataFrame, by: list[str]) -> DataFrame:
+    """The log with rows equal in ``by`` in one partition, and about ``ROWS_AT_ONCE`` rows or fewer in each."""
+    tasks = purchases.sparkSession.sparkContext.defaultParallelism + purchases.count() // ROWS_AT_ONCE
+    return purchases.repartition(tasks, *by)
+
+
 def duplicate_purchase_audit(purchases: DataFrame) -> DataFrame:
     """Per day of receipt: rows, distinct rows, extra copies and rows that repeat.
 
     Copies are equal in all five columns, NULL equal to NULL.  Rows are counted
     per distinct row first; copies share ``received_at``, so each distinct row
-    belongs to exactly one day.
+    belongs to exactly one day.  Nearly all rows are distinct, and a task keeps
+    each of its distinct rows in memory.  So the log is dealt out first, to more
+    tasks the longer it is.
     """
-    copies = purchases.groupBy("id", "date", "item_code", "amount", "received_at").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    row = ["id", "date", "item_code", "amount", "received_at"]
+    copies = dealt_out(purchases, row).groupBy(*row).agg(F.count(F.lit(1)).alias("_copies"))
     agg = copies.groupBy(F.to_date("received_at").alias("received_day")).agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from marketlens.operators import condition_share, conversion_funnel, flag_rate, per_entity_activity, per_entity_totals
+from marketlens.plans import purchases as log_reports
+from marketlens.sources.schemas import PURCHASES
 
 
 def _rows(df):
@@ -35,3 +40,14 @@ def test_funnel_counts_each_stage_and_adds_sums(spark):
     people = spark.createDataFrame([("a", 3, True), ("a", None, True), ("a", 1, None), ("b", None, False)], "k string, bought int, paid boolean")
     stages = {"all": F.lit(True), "buyers": F.col("bought") > 0, "payers": (F.col("bought") > 0) & F.col("paid")}
     assert _rows(conversion_funnel(people, stages, ["k"], sums={"n": "bought"})) == [("a", 3, 2, 1, 4), ("b", 1, 0, 0, None)]
+
+
+def test_repeated_purchases_are_sought_in_bounded_parts_of_the_log(spark, monkeypatch):
+    monkeypatch.setattr(log_reports, "ROWS_AT_ONCE", 50)
+    first = datetime.datetime(2024, 1, 1)
+    rows = [(k, None if k % 7 == 0 else "2024-01-01", k % 5, Decimal("1.00"), first + datetime.timedelta(minutes=k)) for k in range(2000)]
+    log = spark.createDataFrame([*rows, *rows[:30], rows[0]], PURCHASES).coalesce(1)
+    parts = log_reports.dealt_out(log, log.columns).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in parts) <= 100
+    found = log_reports.duplicate_purchase_audit(log)
+    assert _rows(found) == [(datetime.date(2024, 1, 1), 1471, 1440, 31, 30), (datetime.date(2024, 1, 2), 560, 560, 0, 0)]
